@@ -74,3 +74,68 @@ SELECT r.order_id, r.product_id, r.refund_date, o.order_date,
 FROM r
 LEFT JOIN l ON l.order_id = r.order_id AND l.product_id = r.product_id
 LEFT JOIN o ON o.order_id = r.order_id"""
+
+DIM_CUSTOMER_SQL = f"""
+WITH c AS ({CUSTOMERS_LATEST_SQL}), m AS (SELECT avg(age) AS mean_age FROM c)
+SELECT customer_id,
+       CASE WHEN length(trim(signup_date)) > 0
+            THEN CAST(substr(trim(signup_date), 1, 10) AS DATE) END AS signup_date,
+       {clean_sql('country')} AS country,
+       {clean_sql('region')} AS region,
+       coalesce(CAST(age AS DOUBLE), m.mean_age) AS age,
+       {clean_sql('gender')} AS gender
+FROM c, m"""
+
+DIM_PRODUCT_SQL = f"""
+SELECT product_id,
+       {clean_sql('category')} AS category,
+       {clean_sql('subcategory')} AS subcategory,
+       {upper_strip_sql('brand')} AS brand,
+       price, cost
+FROM ({PRODUCTS_LATEST_SQL})"""
+
+# Orders with a customer and a date, with their gross revenue (0 without lines),
+# and each customer's first purchase date and days since it.
+CUSTOMER_ORDERS_CTES = f"""
+{CURRENT_CTES},
+co AS (
+  SELECT o.order_id, o.customer_id, o.order_date, coalesce(t.revenue, 0) AS revenue
+  FROM o LEFT JOIN t ON t.order_id = o.order_id
+  WHERE o.customer_id IS NOT NULL AND o.order_date IS NOT NULL
+),
+f AS (SELECT customer_id, min(order_date) AS fp FROM co GROUP BY customer_id),
+j AS (
+  SELECT co.*, f.fp, CAST(co.order_date - f.fp AS INTEGER) AS d
+  FROM co JOIN f ON f.customer_id = co.customer_id
+)"""
+
+ORDER_CUSTOMER_TYPE_SQL = f"""
+WITH fo AS ({FCT_ORDERS_SQL}),
+s AS (
+  SELECT order_id,
+         row_number() OVER (PARTITION BY customer_id ORDER BY order_date NULLS LAST, order_id) AS rn
+  FROM fo WHERE order_status = 'Shipped'
+)
+SELECT fo.order_id, fo.customer_id, fo.order_date,
+       CASE WHEN s.rn = 1 THEN 'New' WHEN s.rn > 1 THEN 'Repeat' ELSE 'Unclassified' END
+         AS customer_type
+FROM fo LEFT JOIN s ON s.order_id = fo.order_id"""
+
+MONTHLY_CUSTOMERS_SQL = f"""
+WITH ct AS ({ORDER_CUSTOMER_TYPE_SQL})
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+       CASE WHEN count(*) FILTER (WHERE customer_type = 'New') > 0
+            THEN count(DISTINCT customer_id) FILTER (WHERE customer_type = 'New') END AS "New",
+       CASE WHEN count(*) FILTER (WHERE customer_type = 'Repeat') > 0
+            THEN count(DISTINCT customer_id) FILTER (WHERE customer_type = 'Repeat') END AS "Repeat",
+       CASE WHEN count(*) FILTER (WHERE customer_type = 'Unclassified') > 0
+            THEN count(DISTINCT customer_id) FILTER (WHERE customer_type = 'Unclassified') END
+         AS "Unclassified"
+FROM ct WHERE order_date IS NOT NULL
+GROUP BY 1"""
+
+FIRST_PURCHASE_SQL = f"""
+WITH o AS ({ORDERS_LATEST_SQL})
+SELECT customer_id, min(order_date) AS first_purchase_date
+FROM o WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+GROUP BY customer_id"""

@@ -1,6 +1,6 @@
 """Jobs paired with the SQL that states their result."""
 
-from retail_metrics.plans import current, reports
+from retail_metrics.plans import current, customers, reports
 
 CASES = {
     "daily_report": (reports.daily_report, reports.DAILY_REPORT_SQL),
@@ -14,4 +14,28 @@ CASES = {
     "products_latest": (current.products_latest, current.PRODUCTS_LATEST_SQL),
     "stock_latest": (current.stock_latest, current.STOCK_LATEST_SQL),
     "refunds_latest": (current.refunds_latest, current.REFUNDS_LATEST_SQL),
+    "customer_first_purchase": (customers.customer_first_purchase, customers.CUSTOMER_FIRST_PURCHASE_SQL),
+    "cohort_sizes": (customers.cohort_sizes, customers.COHORT_SIZES_SQL),
+    "fct_cohort_ltv": (customers.fct_cohort_ltv, customers.FCT_COHORT_LTV_SQL),
+    "ltv_by_days_report": (customers.ltv_by_days_report, customers.LTV_BY_DAYS_REPORT_SQL),
+    "cohort_ltv_by_horizon": (customers.cohort_ltv_by_horizon, customers.COHORT_LTV_BY_HORIZON_SQL),
+    "cohort_retention": (customers.cohort_retention, customers.COHORT_RETENTION_SQL),
+    "order_revenue": (customers.order_revenue, customers.ORDER_REVENUE_SQL),
+    "customer_lifespan": (customers.customer_lifespan, customers.CUSTOMER_LIFESPAN_SQL),
+    "repeat_purchase_gaps": (customers.repeat_purchase_gaps, customers.REPEAT_PURCHASE_GAPS_SQL),
+    "monthly_cohort_retention_matrix": (
+        customers.monthly_cohort_retention_matrix,
+        customers.MONTHLY_COHORT_RETENTION_MATRIX_SQL,
+    ),
+    "order_customer_type": (customers.order_customer_type, customers.ORDER_CUSTOMER_TYPE_SQL),
+    "monthly_customers": (customers.monthly_customers, customers.MONTHLY_CUSTOMERS_SQL),
+    "retention_rate": (customers.retention_rate, customers.RETENTION_RATE_SQL),
+    "retention_curve": (customers.retention_curve, customers.RETENTION_CURVE_SQL),
+    "new_vs_repeat_revenue_monthly": (
+        customers.new_vs_repeat_revenue_monthly,
+        customers.NEW_VS_REPEAT_REVENUE_MONTHLY_SQL,
+    ),
+    "customer_summary": (customers.customer_summary, customers.CUSTOMER_SUMMARY_SQL),
+    "top_customers": (customers.top_customers, customers.TOP_CUSTOMERS_SQL),
+    "signup_conversion": (customers.signup_conversion, customers.SIGNUP_CONVERSION_SQL),
 }
