@@ -195,9 +195,13 @@ def cohort_sizes(spark: SparkSession, root: str) -> DataFrame:
     return ops.cohort_sizes(ops.first_purchase(StoreFeeds(spark, root).orders_latest))
 
 
+def cohort_ltv_from(feeds: StoreFeeds) -> DataFrame:
+    return ops.cohort_ltv_wide(_customer_days(feeds, True), (7, 30, 90))
+
+
 def fct_cohort_ltv(spark: SparkSession, root: str) -> DataFrame:
     """Gross revenue per cohort customer within 7, 30 and 90 days of first purchase."""
-    return ops.cohort_ltv_wide(_customer_days(StoreFeeds(spark, root), True), (7, 30, 90))
+    return cohort_ltv_from(StoreFeeds(spark, root))
 
 
 def ltv_by_days_report(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs paired with the SQL that states their result."""
 
-from retail_metrics.plans import current, customers, reports
+from retail_metrics.plans import current, customers, inventory, reports, revenue, warehouse
 
 CASES = {
     "daily_report": (reports.daily_report, reports.DAILY_REPORT_SQL),
@@ -39,3 +39,45 @@ CASES = {
     "top_customers": (customers.top_customers, customers.TOP_CUSTOMERS_SQL),
     "signup_conversion": (customers.signup_conversion, customers.SIGNUP_CONVERSION_SQL),
 }
+
+
+
+CASES.update(
+    {
+        "dim_customer": (warehouse.dim_customer, warehouse.DIM_CUSTOMER_SQL),
+        "dim_product": (warehouse.dim_product, warehouse.DIM_PRODUCT_SQL),
+        "dim_date": (warehouse.dim_date, warehouse.DIM_DATE_SQL),
+        "fct_orders": (warehouse.fct_orders, warehouse.FCT_ORDERS_SQL),
+        "fct_order_items": (warehouse.fct_order_items, warehouse.FCT_ORDER_ITEMS_SQL),
+        "fct_returns": (warehouse.fct_returns, warehouse.FCT_RETURNS_SQL),
+        "fct_inventory_daily": (warehouse.fct_inventory_daily, warehouse.FCT_INVENTORY_DAILY_SQL),
+        "fct_revenue_daily": (warehouse.fct_revenue_daily, warehouse.FCT_REVENUE_DAILY_SQL),
+        "refund_eligibility": (warehouse.refund_eligibility, warehouse.REFUND_ELIGIBILITY_SQL),
+        "customer_quarantine": (warehouse.customer_quarantine, warehouse.CUSTOMER_QUARANTINE_SQL),
+        "product_price_history": (warehouse.product_price_history, warehouse.PRODUCT_PRICE_HISTORY_SQL),
+        "monthly_revenue": (revenue.monthly_revenue, revenue.MONTHLY_REVENUE_SQL),
+        "monthly_aov": (revenue.monthly_aov, revenue.MONTHLY_AOV_SQL),
+        "cumulative_monthly_revenue": (revenue.cumulative_monthly_revenue, revenue.CUMULATIVE_MONTHLY_REVENUE_SQL),
+        "daily_revenue_moving_average": (
+            revenue.daily_revenue_moving_average,
+            revenue.DAILY_REVENUE_MOVING_AVERAGE_SQL,
+        ),
+        "coupon_revenue": (revenue.coupon_revenue, revenue.COUPON_REVENUE_SQL),
+        "coupon_usage_monthly": (revenue.coupon_usage_monthly, revenue.COUPON_USAGE_MONTHLY_SQL),
+        "currency_mix": (revenue.currency_mix, revenue.CURRENCY_MIX_SQL),
+        "revenue_by_category_month": (revenue.revenue_by_category_month, revenue.REVENUE_BY_CATEGORY_MONTH_SQL),
+        "revenue_by_channel_month": (revenue.revenue_by_channel_month, revenue.REVENUE_BY_CHANNEL_MONTH_SQL),
+        "revenue_by_country_month": (revenue.revenue_by_country_month, revenue.REVENUE_BY_COUNTRY_MONTH_SQL),
+        "gross_margin_by_category": (revenue.gross_margin_by_category, revenue.GROSS_MARGIN_BY_CATEGORY_SQL),
+        "return_rate_monthly": (revenue.return_rate_monthly, revenue.RETURN_RATE_MONTHLY_SQL),
+        "top_products_monthly": (revenue.top_products_monthly, revenue.TOP_PRODUCTS_MONTHLY_SQL),
+        "refund_reason_summary": (revenue.refund_reason_summary, revenue.REFUND_REASON_SUMMARY_SQL),
+        "refund_lag_histogram": (revenue.refund_lag_histogram, revenue.REFUND_LAG_HISTOGRAM_SQL),
+        "line_price_at_order_date": (revenue.line_price_at_order_date, revenue.LINE_PRICE_AT_ORDER_DATE_SQL),
+        "inventory_alerts_report": (inventory.inventory_alerts_report, inventory.INVENTORY_ALERTS_REPORT_SQL),
+        "allocated_stock_alerts": (inventory.allocated_stock_alerts, inventory.ALLOCATED_STOCK_ALERTS_SQL),
+        "alert_counts": (inventory.alert_counts, inventory.ALERT_COUNTS_SQL),
+        "alerts_by_category": (inventory.alerts_by_category, inventory.ALERTS_BY_CATEGORY_SQL),
+        "stock_days_of_supply": (inventory.stock_days_of_supply, inventory.STOCK_DAYS_OF_SUPPLY_SQL),
+    }
+)
