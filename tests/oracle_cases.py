@@ -1,6 +1,6 @@
 """Jobs paired with the SQL that states their result."""
 
-from retail_metrics.plans import current, customers, inventory, reports, revenue, warehouse
+from retail_metrics.plans import current, customers, inventory, quality, reports, revenue, status, warehouse
 
 CASES = {
     "daily_report": (reports.daily_report, reports.DAILY_REPORT_SQL),
@@ -81,3 +81,23 @@ CASES.update(
         "stock_days_of_supply": (inventory.stock_days_of_supply, inventory.STOCK_DAYS_OF_SUPPLY_SQL),
     }
 )
+
+CASES.update(
+    {
+        "feed_null_profile": (quality.feed_null_profile, quality.FEED_NULL_PROFILE_SQL),
+        "duplicate_key_summary": (quality.duplicate_key_summary, quality.DUPLICATE_KEY_SUMMARY_SQL),
+        "duplicate_order_keys": (quality.duplicate_order_keys, quality.DUPLICATE_ORDER_KEYS_SQL),
+        "orphan_references": (quality.orphan_references, quality.ORPHAN_REFERENCES_SQL),
+        "late_arrivals": (quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
+        "text_value_audit": (quality.text_value_audit, quality.TEXT_VALUE_AUDIT_SQL),
+        "load_audit": (quality.load_audit, quality.LOAD_AUDIT_SQL),
+        "price_change_summary": (quality.price_change_summary, quality.PRICE_CHANGE_SUMMARY_SQL),
+        "table_rule_check": (quality.table_rule_check, quality.TABLE_RULE_CHECK_SQL),
+        "order_current_status": (status.order_current_status, status.ORDER_CURRENT_STATUS_SQL),
+        "order_status_funnel": (status.order_status_funnel, status.ORDER_STATUS_FUNNEL_SQL),
+        "fulfillment_durations": (status.fulfillment_durations, status.FULFILLMENT_DURATIONS_SQL),
+        "order_flow_violations": (status.order_flow_violations, status.ORDER_FLOW_VIOLATIONS_SQL),
+        "kpi_summary": (reports.kpi_summary, reports.KPI_SUMMARY_SQL),
+        "kpi_summary_order_grain": (reports.kpi_summary_order_grain, reports.KPI_SUMMARY_ORDER_GRAIN_SQL),
+    }
+)
