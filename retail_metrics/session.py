@@ -44,6 +44,7 @@ def build_session(
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
