@@ -11,7 +11,7 @@ from retail_metrics.functions import sum0
 from retail_metrics.functions.money import AMOUNT, AMOUNT6
 from retail_metrics.operators import history, model, quality, revenue
 from retail_metrics.plans import customers
-from retail_metrics.plans.feeds import StoreFeeds
+from retail_metrics.plans.feeds import StagedFeeds, StoreFeeds
 from retail_metrics.plans.sqlparts import (
     CURRENT_CTES,
     CUSTOMERS_LATEST_SQL,
@@ -24,7 +24,7 @@ from retail_metrics.plans.sqlparts import (
     clean_sql,
 )
 from retail_metrics.session import checkpoint_root, run_folder
-from retail_metrics.sources.sinks import write_table
+from retail_metrics.sources.sinks import write_table, write_table_counted
 
 DIM_DATE_SQL = f"""
 SELECT DISTINCT strftime(order_date, '%Y%m%d') AS date_id, order_date AS date,
@@ -201,16 +201,14 @@ def default_warehouse_folder(spark: SparkSession, root: str) -> str:
 def warehouse_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Nightly load: build and write the star schema and the quarantine.
 
-    Every table is written with overwrite semantics to ``<out>/<table>``, so
+    Each feed is deduplicated once into ``<out>/_staged`` and every table is
+    derived from those current tables. Every table is written with overwrite
+    semantics to ``<out>/<table>``, so
     rerunning over the same feeds leaves the same rows and never appends
-    duplicates. Returns one row per written table with its row count, read
-    back from the written files.
+    duplicates. Returns one row per written table with its row count,
+    observed while writing.
     """
     out = (out or default_warehouse_folder(spark, root)).rstrip("/")
-    tables = warehouse_tables(StoreFeeds(spark, root))
-    counts = []
-    for name, df in tables.items():
-        path = f"{out}/{name}"
-        write_table(df, path)
-        counts.append((name, spark.read.parquet(path).count()))
+    tables = warehouse_tables(StagedFeeds.stage(spark, root, f"{out}/_staged"))
+    counts = [(name, write_table_counted(df, f"{out}/{name}")) for name, df in tables.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

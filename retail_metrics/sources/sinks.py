@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
@@ -15,6 +16,17 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     writer.parquet(path)
 
 
+def write_table_counted(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> int:
+    """Write ``df`` as Parquet and return the number of rows written.
+
+    The count is an observed metric of the write itself, so it costs no
+    second pass over the data.
+    """
+    observation = Observation("written")
+    write_table(df.observe(observation, F.count(F.lit(1)).alias("rows")), path, partition_by)
+    return int(observation.get["rows"])
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as comma-separated text with one header line per file.
 
