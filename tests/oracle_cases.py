@@ -1,6 +1,6 @@
 """Jobs paired with the SQL that states their result."""
 
-from retail_metrics.plans import current, customers, inventory, quality, reports, revenue, status, warehouse
+from retail_metrics.plans import current, customers, inventory, models, quality, reports, revenue, status, warehouse
 
 CASES = {
     "daily_report": (reports.daily_report, reports.DAILY_REPORT_SQL),
@@ -99,5 +99,7 @@ CASES.update(
         "order_flow_violations": (status.order_flow_violations, status.ORDER_FLOW_VIOLATIONS_SQL),
         "kpi_summary": (reports.kpi_summary, reports.KPI_SUMMARY_SQL),
         "kpi_summary_order_grain": (reports.kpi_summary_order_grain, reports.KPI_SUMMARY_ORDER_GRAIN_SQL),
+        "daily_demand_forecast": (models.daily_demand_forecast, models.DAILY_DEMAND_FORECAST_SQL),
+        "forecast_stockout_dates": (models.forecast_stockout_dates, models.FORECAST_STOCKOUT_DATES_SQL),
     }
 )
