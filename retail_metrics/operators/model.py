@@ -7,7 +7,7 @@ decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_metrics.functions import (
@@ -147,6 +147,39 @@ def refund_eligibility(
     return _eligibility_columns(priced.join(order_dates, "order_id", "left"), max_days)
 
 
+def refund_dates_by_order(refunds_latest: DataFrame) -> DataFrame:
+    """Per order, a map from product to the dates that product was refunded.
+
+    Lets each order line find its own refunds by a map lookup after a join on
+    ``order_id`` alone, so the lines keep their ``order_id`` clustering and
+    are deduplicated once for both sales and refund measures. Refunds without
+    an order or product match no line and are left out; an order's map holds
+    at most one entry per refunded line.
+    """
+    per_line = (
+        refunds_latest.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy("order_id", "product_id")
+        .agg(F.collect_list("refund_date").alias("dates"))
+    )
+    return per_line.groupBy("order_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("product_id", "dates"))).alias("refund_dates")
+    )
+
+
+def eligible_refund_amount(max_days: int = 30) -> Column:
+    """A line's refunded amount inside the refund window.
+
+    Needs the line's columns, ``order_date`` and ``refund_dates`` from
+    :func:`refund_dates_by_order`: the net line amount times the number of the
+    line's refunds at most ``max_days`` after the order, the same total as
+    summing ``refund_price`` of :func:`refund_eligibility` over the line.
+    """
+    dates = F.try_element_at(F.col("refund_dates"), F.col("product_id"))
+    eligible = F.size(F.filter(dates, lambda d: F.datediff(d, F.col("order_date")) <= max_days))
+    net = (gross_amount() - discount_amount()).cast(AMOUNT6)
+    return F.when(dates.isNull(), F.lit(0)).otherwise(net * eligible)
+
+
 def _eligibility_columns(df: DataFrame, max_days: int) -> DataFrame:
     line_amount = gross_amount()
     line_discount = discount_amount()

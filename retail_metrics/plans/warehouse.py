@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_metrics.functions import sum0
+from retail_metrics.functions import discount_amount, gross_amount, sum0
 from retail_metrics.functions.money import AMOUNT, AMOUNT6
 from retail_metrics.operators import history, model, quality, revenue
 from retail_metrics.plans import customers
@@ -129,21 +129,21 @@ def refund_eligibility(spark: SparkSession, root: str) -> DataFrame:
 def revenue_daily(feeds: StoreFeeds) -> DataFrame:
     """Gross, discounts, eligible refunds and net revenue per order date.
 
-    Lines and refunds are each reduced to one row per order before joining
-    orders, so an order with many lines or refunds is counted once per measure.
+    Dated orders meet their lines and a per-order map of refund dates in
+    joins on ``order_id``, where orders, lines and refunds are all already
+    partitioned, so the order lines are deduplicated and shuffled once. Each
+    line prices its own refunds (:func:`model.eligible_refund_amount`), then
+    the lines are summed per day with map-side partial aggregation.
     """
     orders = feeds.orders_latest.where(F.col("order_date").isNotNull()).select("order_id", "order_date")
-    totals = revenue.order_totals(feeds.lines_latest).select("order_id", "revenue", "discounts")
-    refunds = feeds.refund_eligibility.groupBy("order_id").agg(F.sum("refund_price").alias("refunds"))
-    per_day = (
-        orders.join(totals, "order_id", "left")
-        .join(refunds, "order_id", "left")
-        .groupBy(F.col("order_date").alias("date"))
-        .agg(
-            sum0("revenue", AMOUNT).alias("gross_revenue"),
-            sum0("discounts", AMOUNT6).alias("discounts"),
-            sum0("refunds", AMOUNT6).alias("refunds"),
-        )
+    lines = feeds.lines_latest.select("order_id", "product_id", "quantity", "unit_price", "discount")
+    per_line = orders.join(lines, "order_id", "left").join(
+        model.refund_dates_by_order(feeds.refunds_latest), "order_id", "left"
+    )
+    per_day = per_line.groupBy(F.col("order_date").alias("date")).agg(
+        sum0(gross_amount(), AMOUNT).alias("gross_revenue"),
+        sum0(discount_amount(), AMOUNT6).alias("discounts"),
+        sum0(model.eligible_refund_amount(), AMOUNT6).alias("refunds"),
     )
     return per_day.withColumn(
         "net_revenue", (F.col("gross_revenue") - F.col("discounts") - F.col("refunds")).cast(AMOUNT6)
