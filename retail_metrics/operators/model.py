@@ -148,22 +148,30 @@ def refund_eligibility(
 
 
 def refund_dates_by_order(refunds_latest: DataFrame) -> DataFrame:
-    """Per order, a map from product to the dates that product was refunded.
+    """Per order, a map from product to that line's refund count and refund dates.
 
     Lets each order line find its own refunds by a map lookup after a join on
     ``order_id`` alone, so the lines keep their ``order_id`` clustering and
     are deduplicated once for both sales and refund measures. Refunds without
     an order or product match no line and are left out; an order's map holds
-    at most one entry per refunded line.
+    one entry per refunded line. ``refunds`` counts refunds with a null date,
+    ``dates`` does not.
     """
     per_line = (
         refunds_latest.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("order_id", "product_id")
-        .agg(F.collect_list("refund_date").alias("dates"))
-    )
-    return per_line.groupBy("order_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("product_id", "dates"))).alias("refund_dates")
+        .agg(F.count(F.lit(1)).alias("refunds"), F.collect_list("refund_date").alias("dates"))
     )
+    entry = F.struct("product_id", F.struct("refunds", "dates"))
+    return per_line.groupBy("order_id").agg(F.map_from_entries(F.collect_list(entry)).alias("refund_dates"))
+
+
+def _line_refunds() -> Column:
+    return F.try_element_at(F.col("refund_dates"), F.col("product_id"))
+
+
+def _net_line_amount() -> Column:
+    return (gross_amount() - discount_amount()).cast(AMOUNT6)
 
 
 def eligible_refund_amount(max_days: int = 30) -> Column:
@@ -174,10 +182,15 @@ def eligible_refund_amount(max_days: int = 30) -> Column:
     line's refunds at most ``max_days`` after the order, the same total as
     summing ``refund_price`` of :func:`refund_eligibility` over the line.
     """
-    dates = F.try_element_at(F.col("refund_dates"), F.col("product_id"))
-    eligible = F.size(F.filter(dates, lambda d: F.datediff(d, F.col("order_date")) <= max_days))
-    net = (gross_amount() - discount_amount()).cast(AMOUNT6)
-    return F.when(dates.isNull(), F.lit(0)).otherwise(net * eligible)
+    refunds = _line_refunds()
+    eligible = F.size(F.filter(refunds["dates"], lambda d: F.datediff(d, F.col("order_date")) <= max_days))
+    return F.when(refunds.isNull(), F.lit(0)).otherwise(_net_line_amount() * eligible)
+
+
+def refunded_amount() -> Column:
+    """A line's net amount times its number of refunds, whatever their dates."""
+    refunds = _line_refunds()
+    return F.when(refunds.isNull(), F.lit(0)).otherwise(_net_line_amount() * refunds["refunds"])
 
 
 def _eligibility_columns(df: DataFrame, max_days: int) -> DataFrame:

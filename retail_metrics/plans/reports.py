@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_metrics.functions import ratio, sum0
+from retail_metrics.functions import discount_amount, gross_amount, ratio, sum0
 from retail_metrics.functions.money import AMOUNT, AMOUNT6
 from retail_metrics.operators import model, revenue
 from retail_metrics.operators.dedup import latest_per_key
@@ -88,27 +88,59 @@ def kpis(
     eligibility: DataFrame,
     refunded_order_ids: DataFrame,
 ) -> DataFrame:
-    """Store-wide KPIs as one row, from one-row aggregates joined by broadcast.
+    """Store-wide KPIs as one row, refunds priced from an eligibility table.
 
     Lines are summed per order first (partially aggregated), then once more
     globally; every other input is reduced the same way, so the final join
-    combines four one-row frames.
+    combines one-row frames.
     """
-    per_order = revenue.order_totals(lines).join(
+    refund_agg = eligibility.agg(
+        sum0("net_line_amount", AMOUNT6).alias("total_refunds"),
+        sum0("refund_price", AMOUNT6).alias("_refunds_30"),
+    )
+    return _kpi_row(revenue.order_totals(lines), refund_agg, orders_latest, refunded_order_ids)
+
+
+def line_kpis(lines_latest: DataFrame, orders_latest: DataFrame, refunds_latest: DataFrame) -> DataFrame:
+    """Store-wide KPIs as one row, each line pricing its own refunds.
+
+    Lines meet their order date and their order's refund map in joins on
+    ``order_id`` (see :func:`model.refund_dates_by_order`), so the lines are
+    deduplicated once for sales and refunds alike, then summed per order and
+    globally.
+    """
+    dates = orders_latest.select("order_id", "order_date")
+    per_line = lines_latest.join(dates, "order_id", "left").join(
+        model.refund_dates_by_order(refunds_latest), "order_id", "left"
+    )
+    per_order = per_line.groupBy("order_id").agg(
+        sum0(gross_amount(), AMOUNT).alias("revenue"),
+        sum0(discount_amount(), AMOUNT6).alias("discounts"),
+        sum0(model.refunded_amount(), AMOUNT6).alias("_refunds_all"),
+        sum0(model.eligible_refund_amount(), AMOUNT6).alias("_refunds_30"),
+    )
+    return _kpi_row(per_order, None, orders_latest, refunds_latest)
+
+
+def _kpi_row(
+    per_order: DataFrame, refund_agg: DataFrame | None, orders_latest: DataFrame, refunded_order_ids: DataFrame
+) -> DataFrame:
+    flagged = per_order.join(
         refunded_order_ids.select("order_id").distinct().withColumn("_refunded", F.lit(True)),
         "order_id",
         "left",
     )
-    line_agg = per_order.agg(
+    measures = [
         sum0("revenue", AMOUNT).alias("gross_revenue"),
         F.count(F.lit(1)).alias("total_orders"),
         sum0("discounts", AMOUNT6).alias("total_discount"),
         F.count_if(F.col("_refunded").isNotNull()).alias("_refunded_orders"),
-    )
-    refund_agg = eligibility.agg(
-        sum0("net_line_amount", AMOUNT6).alias("total_refunds"),
-        sum0("refund_price", AMOUNT6).alias("_refunds_30"),
-    )
+    ]
+    if refund_agg is None:
+        measures += [sum0("_refunds_all", AMOUNT6).alias("total_refunds"), sum0("_refunds_30", AMOUNT6).alias("_refunds_30")]
+    row = flagged.agg(*measures)
+    if refund_agg is not None:
+        row = row.crossJoin(F.broadcast(refund_agg))
     per_customer = (
         orders_latest.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -118,7 +150,7 @@ def kpis(
         F.count(F.lit(1)).alias("_customers"),
         F.avg(F.datediff("_last", "_first").cast("double") / F.lit(30.0)).alias("avg_months_active"),
     )
-    row = line_agg.crossJoin(F.broadcast(refund_agg)).crossJoin(F.broadcast(customer_agg))
+    row = row.crossJoin(F.broadcast(customer_agg))
     aov = ratio(F.col("gross_revenue"), F.col("total_orders"))
     frequency = ratio(F.col("total_orders"), F.col("_customers"))
     return row.select(
@@ -139,7 +171,7 @@ def kpis(
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row of store-wide KPIs at line grain."""
     feeds = StoreFeeds(spark, root)
-    return kpis(feeds.lines_latest, feeds.orders_latest, feeds.refund_eligibility, feeds.refunds_latest)
+    return line_kpis(feeds.lines_latest, feeds.orders_latest, feeds.refunds_latest)
 
 
 def kpi_summary_order_grain(spark: SparkSession, root: str) -> DataFrame:
