@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retail_metrics.functions import month_of, sum0
+from retail_metrics.functions import gross_amount, month_of, sum0
 from retail_metrics.functions.money import AMOUNT, AMOUNT6
 from retail_metrics.operators import customers as ops
-from retail_metrics.operators import revenue
+from retail_metrics.operators import model, revenue
 from retail_metrics.plans.feeds import StoreFeeds
 from retail_metrics.plans.sqlparts import (
     CURRENT_CTES,
@@ -297,28 +297,34 @@ def new_vs_repeat_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
     """One profile row per customer: attributes, orders, dates, revenue, refunds.
 
-    Orders are reduced to one row per customer (partially aggregated, so the
-    guest customer costs one row per task) before the join to the customer
-    dimension.
+    Orders meet their lines and their refund map in joins on ``order_id``, so
+    the lines are deduplicated once for revenue and refunds; lines are summed
+    per order without a new shuffle, and orders are reduced to one row per
+    customer (partially aggregated, so the guest customer costs one row per
+    task) before the join to the customer dimension.
     """
     feeds = StoreFeeds(spark, root)
-    fo = feeds.fct_orders.where(F.col("customer_id").isNotNull())
-    totals = revenue.order_totals(feeds.lines_latest).select("order_id", "revenue")
-    refunded = feeds.refund_eligibility.groupBy("order_id").agg(
-        F.sum("net_line_amount").alias("refunded")
+    fo = feeds.fct_orders.where(F.col("customer_id").isNotNull()).select(
+        "order_id", "customer_id", "order_status", "order_date"
     )
-    per_customer = (
-        fo.join(totals, "order_id", "left")
-        .join(refunded, "order_id", "left")
-        .groupBy("customer_id")
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.count_if(F.col("order_status") == "Shipped").alias("shipped_orders"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-            F.sum("revenue").alias("gross_revenue"),
-            F.sum("refunded").alias("refunded"),
-        )
+    lines = feeds.lines_latest.select("order_id", "product_id", "quantity", "unit_price", "discount")
+    per_line = fo.join(lines, "order_id", "left").join(
+        model.refund_dates_by_order(feeds.refunds_latest), "order_id", "left"
+    )
+    per_order = per_line.groupBy("order_id").agg(
+        F.first("customer_id").alias("customer_id"),
+        F.first("order_status").alias("order_status"),
+        F.first("order_date").alias("order_date"),
+        sum0(gross_amount(), AMOUNT).alias("revenue"),
+        sum0(model.refunded_amount(), AMOUNT6).alias("refunded"),
+    )
+    per_customer = per_order.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("order_status") == "Shipped").alias("shipped_orders"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.sum("revenue").alias("gross_revenue"),
+        F.sum("refunded").alias("refunded"),
     )
     return feeds.dim_customer.select("customer_id", "country", "gender").join(
         per_customer, "customer_id", "left"
