@@ -71,13 +71,14 @@ def days_of_supply(
     The window ends at the greatest order date; that bound is a one-row
     aggregate joined by broadcast (its size is one row whatever the data).
     """
+    # One pass over the stock: every stocked product, with its latest count that
+    # has an on-hand figure (none for a product without an id or such a count).
+    counted = F.col("on_hand").isNotNull() & F.col("product_id").isNotNull()
     latest = (
-        stock_latest.where(F.col("on_hand").isNotNull())
-        .groupBy("product_id")
-        .agg(F.max(F.struct("received_date", "on_hand")).alias("_l"))
+        stock_latest.groupBy("product_id")
+        .agg(F.max(F.when(counted, F.struct("received_date", "on_hand"))).alias("_l"))
         .select("product_id", F.col("_l.received_date").alias("latest_date"), F.col("_l.on_hand").alias("on_hand"))
     )
-    products = stock_latest.select("product_id").distinct()
     end = orders_latest.agg(F.max("order_date").alias("_end"))
     in_window = (
         orders_latest.where(F.col("order_date").isNotNull())
@@ -92,8 +93,7 @@ def days_of_supply(
         .agg(F.sum("quantity").alias("units_28d"))
     )
     return (
-        products.join(latest, "product_id", "left")
-        .join(units, "product_id", "left")
+        latest.join(units, "product_id", "left")
         .select(
             "product_id",
             "latest_date",
