@@ -147,27 +147,22 @@ def refund_eligibility(
     return _eligibility_columns(priced.join(order_dates, "order_id", "left"), max_days)
 
 
-def refund_dates_by_order(refunds_latest: DataFrame) -> DataFrame:
-    """Per order, a map from product to that line's refund count and refund dates.
-
-    Lets each order line find its own refunds by a map lookup after a join on
-    ``order_id`` alone, so the lines keep their ``order_id`` clustering and
-    are deduplicated once for both sales and refund measures. Refunds without
-    an order or product match no line and are left out; an order's map holds
-    one entry per refunded line. ``refunds`` counts refunds with a null date,
-    ``dates`` does not.
+def refunds_by_line(refunds_latest: DataFrame) -> DataFrame:
+    """Per refunded order line: its number of refunds and its refund dates.
+
+    Left-joined to the current lines on ``(order_id, product_id)``, it lets
+    each line price its own refunds, so one deduplicated copy of the lines
+    serves both sales and refund measures (the lines stay on the preserved
+    side, so no join filter is pushed into their dedup). A row holds one
+    line's refunds, at most one per refund date; refunds without an order or
+    product match no line and are left out. ``refunds`` counts refunds with
+    a null date, ``refund_dates`` does not.
     """
-    per_line = (
+    return (
         refunds_latest.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("order_id", "product_id")
-        .agg(F.count(F.lit(1)).alias("refunds"), F.collect_list("refund_date").alias("dates"))
+        .agg(F.count(F.lit(1)).alias("refunds"), F.collect_list("refund_date").alias("refund_dates"))
     )
-    entry = F.struct("product_id", F.struct("refunds", "dates"))
-    return per_line.groupBy("order_id").agg(F.map_from_entries(F.collect_list(entry)).alias("refund_dates"))
-
-
-def _line_refunds() -> Column:
-    return F.try_element_at(F.col("refund_dates"), F.col("product_id"))
 
 
 def _net_line_amount() -> Column:
@@ -177,20 +172,19 @@ def _net_line_amount() -> Column:
 def eligible_refund_amount(max_days: int = 30) -> Column:
     """A line's refunded amount inside the refund window.
 
-    Needs the line's columns, ``order_date`` and ``refund_dates`` from
-    :func:`refund_dates_by_order`: the net line amount times the number of the
+    Needs the line's columns, ``order_date`` and the columns of
+    :func:`refunds_by_line`: the net line amount times the number of the
     line's refunds at most ``max_days`` after the order, the same total as
     summing ``refund_price`` of :func:`refund_eligibility` over the line.
     """
-    refunds = _line_refunds()
-    eligible = F.size(F.filter(refunds["dates"], lambda d: F.datediff(d, F.col("order_date")) <= max_days))
-    return F.when(refunds.isNull(), F.lit(0)).otherwise(_net_line_amount() * eligible)
+    dates = F.col("refund_dates")
+    eligible = F.size(F.filter(dates, lambda d: F.datediff(d, F.col("order_date")) <= max_days))
+    return F.when(dates.isNull(), F.lit(0)).otherwise(_net_line_amount() * eligible)
 
 
 def refunded_amount() -> Column:
     """A line's net amount times its number of refunds, whatever their dates."""
-    refunds = _line_refunds()
-    return F.when(refunds.isNull(), F.lit(0)).otherwise(_net_line_amount() * refunds["refunds"])
+    return F.when(F.col("refunds").isNull(), F.lit(0)).otherwise(_net_line_amount() * F.col("refunds"))
 
 
 def _eligibility_columns(df: DataFrame, max_days: int) -> DataFrame:

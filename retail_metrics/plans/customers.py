@@ -297,11 +297,12 @@ def new_vs_repeat_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
     """One profile row per customer: attributes, orders, dates, revenue, refunds.
 
-    Orders meet their lines and their refund map in joins on ``order_id``, so
-    the lines are deduplicated once for revenue and refunds; lines are summed
-    per order without a new shuffle, and orders are reduced to one row per
-    customer (partially aggregated, so the guest customer costs one row per
-    task) before the join to the customer dimension.
+    Orders meet their lines, and lines their own refunds
+    (:func:`model.refunds_by_line`), with the lines on the preserved side, so
+    the lines are deduplicated once for revenue and refunds; orders are
+    reduced to one row per customer (partially aggregated, so the guest
+    customer costs one row per task) before the join to the customer
+    dimension.
     """
     feeds = StoreFeeds(spark, root)
     fo = feeds.fct_orders.where(F.col("customer_id").isNotNull()).select(
@@ -309,7 +310,7 @@ def customer_summary(spark: SparkSession, root: str) -> DataFrame:
     )
     lines = feeds.lines_latest.select("order_id", "product_id", "quantity", "unit_price", "discount")
     per_line = fo.join(lines, "order_id", "left").join(
-        model.refund_dates_by_order(feeds.refunds_latest), "order_id", "left"
+        model.refunds_by_line(feeds.refunds_latest), ["order_id", "product_id"], "left"
     )
     per_order = per_line.groupBy("order_id").agg(
         F.first("customer_id").alias("customer_id"),

@@ -104,14 +104,14 @@ def kpis(
 def line_kpis(lines_latest: DataFrame, orders_latest: DataFrame, refunds_latest: DataFrame) -> DataFrame:
     """Store-wide KPIs as one row, each line pricing its own refunds.
 
-    Lines meet their order date and their order's refund map in joins on
-    ``order_id`` (see :func:`model.refund_dates_by_order`), so the lines are
-    deduplicated once for sales and refunds alike, then summed per order and
-    globally.
+    Lines meet their order date (on ``order_id``) and their own refunds (on
+    ``order_id, product_id``, see :func:`model.refunds_by_line`) with the
+    lines on the preserved side, so the lines are deduplicated once for sales
+    and refunds alike, then summed per order and globally.
     """
     dates = orders_latest.select("order_id", "order_date")
     per_line = lines_latest.join(dates, "order_id", "left").join(
-        model.refund_dates_by_order(refunds_latest), "order_id", "left"
+        model.refunds_by_line(refunds_latest), ["order_id", "product_id"], "left"
     )
     per_order = per_line.groupBy("order_id").agg(
         sum0(gross_amount(), AMOUNT).alias("revenue"),

@@ -129,16 +129,16 @@ def refund_eligibility(spark: SparkSession, root: str) -> DataFrame:
 def revenue_daily(feeds: StoreFeeds) -> DataFrame:
     """Gross, discounts, eligible refunds and net revenue per order date.
 
-    Dated orders meet their lines and a per-order map of refund dates in
-    joins on ``order_id``, where orders, lines and refunds are all already
-    partitioned, so the order lines are deduplicated and shuffled once. Each
-    line prices its own refunds (:func:`model.eligible_refund_amount`), then
+    Dated orders meet their lines on ``order_id`` and each line its own
+    refunds (:func:`model.refunds_by_line`), with the lines on the preserved
+    side, so the order lines are deduplicated once for sales and refunds.
+    Each line prices its refunds (:func:`model.eligible_refund_amount`), then
     the lines are summed per day with map-side partial aggregation.
     """
     orders = feeds.orders_latest.where(F.col("order_date").isNotNull()).select("order_id", "order_date")
     lines = feeds.lines_latest.select("order_id", "product_id", "quantity", "unit_price", "discount")
     per_line = orders.join(lines, "order_id", "left").join(
-        model.refund_dates_by_order(feeds.refunds_latest), "order_id", "left"
+        model.refunds_by_line(feeds.refunds_latest), ["order_id", "product_id"], "left"
     )
     per_day = per_line.groupBy(F.col("order_date").alias("date")).agg(
         sum0(gross_amount(), AMOUNT).alias("gross_revenue"),

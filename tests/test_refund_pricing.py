@@ -1,7 +1,7 @@
 """Pricing refunds on the line side gives the same totals as pricing each refund row.
 
-The revenue fact, the KPIs and the customer summary price refunds through a
-per-order map of refund dates looked up by each line; the refund-row table of
+The revenue fact, the KPIs and the customer summary join each line to a row of
+its own refund count and dates and price refunds there; the refund-row table of
 :func:`model.refund_eligibility` is the plain statement of the same rule.
 """
 
@@ -60,7 +60,9 @@ def test_line_side_pricing_matches_refund_rows(spark):
         .agg(F.sum("net_line_amount").alias("total"), F.sum("refund_price").alias("eligible"))
         .collect()
     }
-    per_line = lines.join(orders, "order_id", "left").join(model.refund_dates_by_order(refunds), "order_id", "left")
+    per_line = lines.join(orders, "order_id", "left").join(
+        model.refunds_by_line(refunds), ["order_id", "product_id"], "left"
+    )
     got = {
         r.order_id: (r.total, r.eligible)
         for r in per_line.groupBy("order_id")
@@ -80,11 +82,9 @@ def test_line_side_pricing_matches_refund_rows(spark):
     assert got[2][1] in (None, Decimal("0E-6"))
 
 
-def test_refund_map_holds_one_entry_per_refunded_line(spark):
+def test_refund_rows_hold_one_row_per_refunded_line(spark):
     _, _, refunds = _frames(spark)
-    maps = {r.order_id: r.refund_dates for r in model.refund_dates_by_order(refunds).collect()}
-    assert sorted(maps) == [1, 2, 3, 4, 5]
-    assert sorted(maps[1]) == [10, 11]
-    assert maps[1][10].refunds == 2 and sorted(maps[1][10].dates) == [D(2024, 1, 10), D(2024, 3, 1)]
-    assert maps[1][11].refunds == 2 and maps[1][11].dates == [D(2023, 12, 30)]
-    assert sorted(maps[2]) == [10]
+    got = {(r.order_id, r.product_id): r for r in model.refunds_by_line(refunds).collect()}
+    assert sorted(got) == [(1, 10), (1, 11), (2, 10), (3, 12), (4, 13), (4, 99), (5, 10)]
+    assert got[(1, 10)].refunds == 2 and sorted(got[(1, 10)].refund_dates) == [D(2024, 1, 10), D(2024, 3, 1)]
+    assert got[(1, 11)].refunds == 2 and got[(1, 11)].refund_dates == [D(2023, 12, 30)]
