@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from functools import cache
 from itertools import combinations
-from math import ceil, comb, exp, floor, log
+from math import ceil, comb, exp, floor, inf, log, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_metrics.llm.components import connected_components
@@ -24,7 +24,8 @@ from retail_metrics.llm.tables import freeze, read_table
 from retail_metrics.llm.words import gram_hashes, mix, range_hashes, split_words, string_bytes, text_slices
 
 BLOCK_ELEMENTS = 200_000
-SPARE, WEAK = 2, 1
+BUCKET_ENTRIES = 2_000_000
+WEAK = 1
 
 
 def word_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -39,24 +40,33 @@ def word_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarr
     return sets
 
 
+def spared_segments(differences: int, size: float) -> float:
+    """Segments needed so that some can agree on more than ``WEAK`` elements even if all weak ones are left out."""
+    for segments in range(differences + 1, ceil(size) + 1):
+        weak = segments * exp(-size / segments) * (1 + size / segments)
+        if segments - differences - 1 >= weak + 2 * sqrt(weak):
+            return segments
+    return inf
+
+
 @cache
-def band_plan(band: int, percent: int) -> tuple[str, int, int]:
-    """(what to index, number of segments, subset size) for sets of a size band and the one above.
+def band_plan(band: int, percent: int) -> tuple[str, int, int, int]:
+    """(what to index, segments, subset size, weak segments to spare) for sets of a size band and the one above.
 
-    Costs count the entries per set, and the sets that would meet by chance in a
-    large corpus because an entry stands for few elements.
+    Costs count the entries per set, and the sets that would meet by chance
+    because an entry stands for few elements.
     """
     ratio = 100 / percent
     low, middle = ratio**band, floor(ratio ** (band + 1) + 1e-6)
     differences = floor((100 - percent) / (100 + percent) * (middle + min(floor(middle * ratio + 1e-6), floor(ratio ** (band + 2) + 1e-6))) + 1e-6)
     if differences == 0:
-        return "none", 0, 0
-    cost = lambda entries, elements: entries * (1 + 10_000 * exp(-elements))
-    single = differences + 1 + SPARE
-    options = [(cost(single, low / single), ("subsets", single, 1))]
-    options += [(cost(comb(differences + k, k), k * low / (differences + k)), ("subsets", differences + k, k)) for k in (2, 3)]
+        return "none", 0, 0, 0
+    cost = lambda entries, elements: entries * (1 + 1000 * exp(-elements))
+    segments = spared_segments(differences, low)
+    options = [(segments, ("subsets", segments, 1, segments - differences - 1))]
+    options += [(cost(comb(differences + k, k), k * low / (differences + k)), ("subsets", differences + k, k, 0)) for k in (2, 3)]
     parts = ceil((differences + 1) / 2)
-    options.append((cost(parts + low, low / parts - 1), ("deletions", parts, 1)))
+    options.append((cost(parts + low, low / parts - 1), ("deletions", parts, 1, 0)))
     return min(options)[1]
 
 
@@ -74,7 +84,7 @@ def index_entries(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
         if len(own):
             band = floor(log(len(own)) / step + 1e-9)
             for b in (band - 1, band):
-                kind, segments, k = band_plan(b, percent) if b >= 0 else ("none", 0, 0)
+                kind, segments, k, spare = band_plan(b, percent) if b >= 0 else ("none", 0, 0, 0)
                 if kind == "none":
                     continue
                 of = (own % np.uint64(segments)).astype(np.int64)
@@ -86,10 +96,10 @@ def index_entries(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
                 if kind == "deletions":
                     entries += [mix(sums + mix(place)), mix(sums[of] - spread + mix(place)[of])]
                 elif k == 1:
-                    # Similar sets agree on more than SPARE segments, so as many with hardly any elements can be left out.
+                    # Similar sets agree on more than ``spare`` segments, so as many with hardly any elements can be left out.
                     weak = np.bincount(of, minlength=segments) <= WEAK
                     keys = mix(sums + mix(place))
-                    entries.append(keys[~weak] if weak.sum() <= SPARE else keys)
+                    entries.append(keys[~weak] if weak.sum() <= spare else keys)
                 else:
                     keys = mix(sums + mix(place))
                     entries.append(mix(mix(keys)[subsets(segments, k)].sum(axis=1, dtype=np.uint64)))
@@ -126,6 +136,57 @@ def similar_within(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
         label = lower
 
 
+def identified(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Sizes, identifying hashes and elements of texts' sets."""
+    sets = word_sets(data, offsets, size)
+    counts = np.array([len(s) for s in sets])
+    ends = np.cumsum(counts)
+    return counts, range_hashes(mix(np.concatenate(sets)), ends - counts, ends), sets
+
+
+def meetings(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
+    """Edges (a, b) that connect all sets sharing an index entry.
+
+    Entries go to ``buckets`` by hash, packed per batch, so that each bucket's
+    entries can be sorted in the memory of one task.
+    """
+
+    def index(batches):
+        for batch in batches:
+            known, entries, owners = np.zeros(0, np.uint64), [], []
+            for _, _, piece, bounds in text_slices(*string_bytes(batch.column("text"))):
+                _, ids, sets = identified(piece, bounds, size)
+                # Copies of a set need one entry per batch.
+                new = np.setdiff1d(np.unique(ids, return_index=True)[1], np.flatnonzero(np.isin(ids, known)))
+                known = np.concatenate([known, ids[new]])
+                found = index_entries([sets[i] for i in new], percent)
+                entries += found
+                owners.append(np.repeat(ids[new], [len(x) for x in found]))
+            if not any(map(len, entries)):
+                continue
+            entries, owners = np.concatenate(entries), np.concatenate(owners)
+            bucket = (entries % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            packed = np.stack([entries[order], owners[order]], axis=1)
+            held, starts = np.unique(bucket[order], return_index=True)
+            parts = [packed[a:z].tobytes() for a, z in zip(starts, [*starts[1:], len(packed)], strict=True)]
+            yield pa.record_batch({"bucket": pa.array(held), "packed": pa.array(parts, pa.binary())})
+
+    def meet(batches):
+        for batch in batches:
+            for packed in batch.column("packed"):
+                entries, owners = np.frombuffer(b"".join(packed.as_py()), np.uint64).reshape(-1, 2).T
+                order = np.argsort(entries)
+                entries, owners = entries[order], owners[order].view(np.int64)
+                starts = np.flatnonzero(np.concatenate([[True], entries[1:] != entries[:-1]]))
+                least = np.repeat(np.minimum.reduceat(owners, starts), np.diff(np.append(starts, len(entries))))
+                edges = np.unique(np.stack([owners, least], axis=1)[owners != least], axis=0)
+                yield pa.record_batch({"a": pa.array(edges[:, 0]), "b": pa.array(edges[:, 1])})
+
+    packed = rows.select("text").mapInArrow(index, "bucket long, packed binary").groupBy("bucket").agg(F.collect_list("packed").alias("packed"))
+    return packed.select("packed").mapInArrow(meet, "a long, b long")
+
+
 def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 3, percent: int = 90) -> DataFrame:
     """(key, n_shingles, component_id) for every row: the smallest key reachable over similar documents.
 
@@ -136,40 +197,21 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     kind = docs.schema[key].dataType.simpleString()
 
-    def index(batches):
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+
+    def describe(batches):
         for batch in batches:
-            data, offsets = string_bytes(batch.column("text"))
-            known = np.zeros(0, np.uint64)
-            for first, end, piece, bounds in text_slices(data, offsets):
-                sets = word_sets(piece, bounds, size)
-                counts = np.array([len(s) for s in sets])
-                elements = np.concatenate(sets)
-                ends = np.cumsum(counts)
-                ids = range_hashes(mix(elements), ends - counts, ends)
-                # Copies of a set need one index entry per batch.
-                new = np.zeros(len(ids), bool)
-                new[np.unique(ids, return_index=True)[1]] = True
-                new &= ~np.isin(ids, known)
-                known = np.concatenate([known, ids[new]])
-                entries = index_entries([s if fresh else s[:0] for s, fresh in zip(sets, new, strict=True)], percent)
-                places = pa.array(np.cumsum([0, *map(len, entries)]), pa.int32())
-                yield pa.record_batch(
-                    {
-                        "key": batch.column("key")[first:end],
-                        "n_shingles": pa.array(counts),
-                        "id": pa.array(ids.view(np.int64), mask=counts == 0),
-                        "entries": pa.ListArray.from_arrays(places, pa.array(np.concatenate(entries).view(np.int64))),
-                    }
-                )
+            for first, end, piece, bounds in text_slices(*string_bytes(batch.column("text"))):
+                counts, ids, _ = identified(piece, bounds, size)
+                yield pa.record_batch({"key": batch.column("key")[first:end], "n_shingles": pa.array(counts), "id": pa.array(ids.view(np.int64), mask=counts == 0)})
 
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    indexed = freeze(rows.mapInArrow(index, f"key {kind}, n_shingles long, id long, entries array<long>"), "sets")
-    met = indexed.select("id", F.explode("entries").alias("entry")).withColumn("b", F.min("id").over(Window.partitionBy("entry")))
-    near = connected_components(met.where("b < id").select(F.col("id").alias("a"), "b"), "near")
+    described = freeze(rows.mapInArrow(describe, f"key {kind}, n_shingles long, id long"), "sets")
+    elements = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    near = connected_components(meetings(rows, size, percent, buckets=1 + elements // BUCKET_ENTRIES), "near")
     groups = freeze(near.unionByName(near.select(F.col("root").alias("node"), "root").distinct()), "groups")
 
     # Groups are cut into blocks by size, and every two blocks of a group are compared.
-    first = indexed.where("id IS NOT NULL").groupBy("id").agg(F.min("key").alias("key"), F.max("n_shingles").alias("size"))
+    first = described.where("id IS NOT NULL").groupBy("id").agg(F.min("key").alias("key"), F.max("n_shingles").alias("size"))
     members = groups.join(first, F.col("node") == F.col("id")).select("root", "id", "key", "size")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
     placed = members.join(blocks, "root").withColumn("own", F.pmod(F.hash("id"), F.col("blocks")))
@@ -193,7 +235,7 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
             yield pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     classes = connected_components(pairs.select("q", "members").mapInArrow(compare, "a long, b long"), "links")
-    labelled = indexed.join(classes, F.col("id") == F.col("node"), "left").select(
+    labelled = described.join(classes, F.col("id") == F.col("node"), "left").select(
         "key", "n_shingles", F.coalesce("root", "id").alias("class")
     )
     smallest = labelled.where("class IS NOT NULL").groupBy("class").agg(F.min("key").alias("smallest"))
