@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from retail_metrics.llm.subwords import spans
 from retail_metrics.llm.tables import freeze, read_table
-from retail_metrics.llm.words import Words, split_words, string_bytes, text_slices
+from retail_metrics.llm.words import Words, portions, split_words, string_bytes, text_slices
 
 PASSAGE, STRIDE = 32, 16
 LATENT, SPARE = 64, 8
@@ -91,7 +91,7 @@ def document_frequencies(docs: DataFrame, items: Items) -> tuple[np.ndarray, int
 
     def count(batches):
         size, total, rows = len(items.vocabulary), np.zeros(len(items.vocabulary) + 1, np.int64), 0
-        for batch in batches:
+        for batch in portions(batches):
             for first, end, piece, bounds in text_slices(*string_bytes(batch.column("text"))):
                 words = plain_words(piece, bounds)
                 at = items.places(words.hashes)
@@ -116,7 +116,7 @@ def possible_passages(docs: DataFrame, items: Items, weights: np.ndarray, other:
 
     def find(batches):
         square = np.append(weights, other) ** 2
-        for batch in batches:
+        for batch in portions(batches):
             for first, end, piece, bounds in text_slices(*string_bytes(batch.column("text"))):
                 words = plain_words(piece, bounds)
                 at = items.places(words.hashes)
@@ -175,7 +175,7 @@ def latent_space(found: DataFrame, items: Items, weights: np.ndarray, seed: int
 
         def partial(batches):
             total = 0
-            for batch in batches:
+            for batch in portions(batches):
                 if batch.num_rows:
                     total = total + product([t.values.to_numpy() for t in batch.column("terms")], batch.column("length").to_numpy())
             if not np.isscalar(total):
@@ -203,7 +203,7 @@ def find_items(docs: DataFrame, items: Items) -> DataFrame:
     targets = unit(project(items.terms, weights, space))
 
     def confirm(batches):
-        for batch in batches:
+        for batch in portions(batches):
             keys, item, share = [], [], []
             terms = [t.values.to_numpy() for t in batch.column("terms")]
             near = unit(project(terms, weights, space, batch.column("length").to_numpy())) @ targets.T if terms else np.zeros((0, 1))

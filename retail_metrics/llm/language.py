@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_metrics.llm.tables import drawn, read_table, remainder
-from retail_metrics.llm.words import string_bytes, text_slices
+from retail_metrics.llm.words import portions, string_bytes, text_slices
 
 # Language codes by family; a code not listed here is a family of its own.
 FAMILIES = {
@@ -133,7 +133,7 @@ def fit_language_model(
         share = F.when(F.col(lang) == code, min(1.0, per_language / count)).otherwise(share)
 
     def features(batches):
-        for batch in batches:
+        for batch in portions(batches):
             data, offsets = string_bytes(batch.column("text"))
             for first, end, piece, bounds in text_slices(data, offsets):
                 x = trigram_features(piece, bounds).astype(np.float16)

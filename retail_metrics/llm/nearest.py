@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_metrics.llm.tables import freeze, read_table
+from retail_metrics.llm.words import portions
 
 BLOCK_ROWS, QUERY_ROWS = 16_384, 512
 LEVELS = (0.5, 0.25, 0.125, 0.0625)  # lower ends of the impact segments, as shares of the largest component
@@ -84,7 +85,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     met = held.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).withColumn("q", F.col("q").cast("long")).join(asked, "q")
 
     def search(batches):
-        for batch in batches:
+        for batch in portions(batches):
             lists = {name: batch.column(name) for name in ("q_ids", "q_vectors", "c_ids", "c_vectors")}
             for i in range(batch.num_rows):
                 row = {name: column[i].values for name, column in lists.items()}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from retail_metrics.llm.running import with_running_start
 from retail_metrics.llm.subwords import encoder, tokenizer_file
 from retail_metrics.llm.tables import freeze, read_table
-from retail_metrics.llm.words import string_bytes
+from retail_metrics.llm.words import portions, string_bytes
 
 WINDOW, QUANTUM, END_ID = 2048, 256, 1
 
@@ -37,7 +37,7 @@ def tokenize(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text"
     def encode(batches):
         words = encoder(path)
         kind = np.uint16 if words.size <= 1 << 16 else np.uint32
-        for batch in batches:
+        for batch in portions(batches):
             data, offsets = string_bytes(batch.column("text"))
             for first, end, ids, places in words.encode_batch(data, offsets):
                 places = places + np.arange(end - first + 1)
@@ -114,7 +114,7 @@ def pack(
     width = 2 if encoder(path).size <= 1 << 16 else 4
 
     def slice_ids(batches):
-        for batch in batches:
+        for batch in portions(batches):
             pieces = batch.column("pieces")
             counts = np.diff(pieces.offsets.to_numpy())
             of = np.repeat(np.arange(len(counts)), counts)

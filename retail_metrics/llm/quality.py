@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_metrics.llm.tables import drawn, read_table, remainder
-from retail_metrics.llm.words import range_hashes, split_words, string_bytes, text_slices
+from retail_metrics.llm.words import portions, range_hashes, split_words, string_bytes, text_slices
 
 MEASURES = (
     "log_bytes", "log_words", "word_length", "upper_share", "digit_share", "mark_share", "stop_share", "beyond_ascii_share",
@@ -172,7 +172,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     drawn_texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(sample), "key").select("text", "label")
 
     def measure(batches):
-        for batch in batches:
+        for batch in portions(batches):
             data, offsets = string_bytes(batch.column("text"))
             for first, end, piece, bounds in text_slices(data, offsets):
                 x = text_measures(piece, bounds)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from retail_metrics.llm.subwords import spans
 from retail_metrics.llm.tables import freeze, read_table
-from retail_metrics.llm.words import Words, gram_hashes, mix, range_hashes, split_words, string_bytes, text_slices
+from retail_metrics.llm.words import Words, gram_hashes, mix, portions, range_hashes, split_words, string_bytes, text_slices
 
 WINDOW, RUN = 50, 10
 
@@ -95,7 +95,7 @@ def shared_anchors(docs: DataFrame, window: int, run: int) -> DataFrame:
     """(key, owner, anchors) for each document and earlier document it shares anchors with."""
 
     def find(batches):
-        for batch in batches:
+        for batch in portions(batches):
             data, offsets = string_bytes(batch.column("text"))
             for first, end, piece, bounds in text_slices(data, offsets):
                 words = split_words(piece, bounds)
@@ -115,7 +115,7 @@ def match_references(docs: DataFrame, shared: DataFrame, window: int, run: int)
 
     def match(batches):
         indexed, automaton = None, None
-        for batch in batches:
+        for batch in portions(batches):
             texts = split_words(*string_bytes(batch.column("text")))
             references = split_words(*string_bytes(batch.column("owner_text")))
             owners = list(zip(batch.column("owner").to_pylist(), batch.column("owner_sum").to_pylist(), strict=True))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from retail_metrics.llm.components import connected_components
 from retail_metrics.llm.tables import freeze, read_table
-from retail_metrics.llm.words import gram_hashes, mix, range_hashes, split_words, string_bytes, text_slices
+from retail_metrics.llm.words import gram_hashes, mix, portions, range_hashes, split_words, string_bytes, text_slices
 
 BLOCK_ELEMENTS = 200_000
 BUCKET_ENTRIES = 2_000_000
@@ -152,7 +152,7 @@ def meetings(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFram
     """
 
     def index(batches):
-        for batch in batches:
+        for batch in portions(batches):
             known, entries, owners = np.zeros(0, np.uint64), [], []
             for _, _, piece, bounds in text_slices(*string_bytes(batch.column("text"))):
                 _, ids, sets = identified(piece, bounds, size)
@@ -173,7 +173,7 @@ def meetings(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFram
             yield pa.record_batch({"bucket": pa.array(held), "packed": pa.array(parts, pa.binary())})
 
     def meet(batches):
-        for batch in batches:
+        for batch in portions(batches):
             for packed in batch.column("packed"):
                 entries, owners = np.frombuffer(b"".join(packed.as_py()), np.uint64).reshape(-1, 2).T
                 order = np.argsort(entries)
@@ -200,7 +200,7 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def describe(batches):
-        for batch in batches:
+        for batch in portions(batches):
             for first, end, piece, bounds in text_slices(*string_bytes(batch.column("text"))):
                 counts, ids, _ = identified(piece, bounds, size)
                 yield pa.record_batch({"key": batch.column("key")[first:end], "n_shingles": pa.array(counts), "id": pa.array(ids.view(np.int64), mask=counts == 0)})
@@ -221,7 +221,7 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     )
 
     def compare(batches):
-        for batch in batches:
+        for batch in portions(batches):
             a, b = [], []
             for q, members in zip(batch.column("q"), batch.column("members"), strict=True):
                 ids, own, texts = (members.values.field(i) for i in range(3))

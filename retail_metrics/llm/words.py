@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+PORTION_BYTES = 1 << 23
+SLICE_BYTES, SLICE_ROWS = 1 << 21, 1024
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -66,11 +67,19 @@ def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``PORTION_BYTES``, which bounds what a task holds at once."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * PORTION_BYTES // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def text_slices(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, bytes, offsets) of runs of whole texts of about ``SLICE_BYTES``."""
+    """(first row, end row, bytes, offsets) of runs of whole texts, at most ``SLICE_ROWS`` and about ``SLICE_BYTES``."""
     first, rows = 0, len(offsets) - 1
     while first < rows:
-        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+        end = max(first + 1, min(first + SLICE_ROWS, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1))
         yield first, end, data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
         first = end
 
