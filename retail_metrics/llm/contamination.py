@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_metrics.llm.subwords import spans
-from retail_metrics.llm.tables import freeze, read_table
+from retail_metrics.llm.tables import freeze, read_table, small_batches
 from retail_metrics.llm.words import Words, portions, split_words, string_bytes, text_slices
 
 PASSAGE, STRIDE = 32, 16
@@ -228,6 +228,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     take no part; other columns are ignored. Items are searched for in sets of
     bounded size, so that what each task is sent stays small.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL AND text IS NOT NULL")
     asked = benchmark.select(F.col(item).cast("long").alias("id"), F.col(item_text).alias("text")).where(F.col("id").isNotNull() & F.col("text").rlike("[^\\x00-\\x2F:-@\\[-`{-\\x7F]"))
     sets = -(-asked.count() // ITEMS_AT_ONCE)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_metrics.llm.tables import drawn, read_table, remainder
+from retail_metrics.llm.tables import drawn, read_table, remainder, small_batches
 from retail_metrics.llm.words import portions, string_bytes, text_slices
 
 # Language codes by family; a code not listed here is a family of its own.
@@ -126,6 +126,7 @@ def fit_language_model(
 
     Rows with a null key, language or text, or a text without a letter, teach nothing.
     """
+    small_batches(labelled.sparkSession)
     usable = labelled.where(F.col(lang).isNotNull() & F.col(key).isNotNull())
     sizes = dict(usable.groupBy(lang).count().collect())
     share = F.lit(0.0)
@@ -150,6 +151,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
 
     A null text or one without any letter gets ``und`` and 0.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # size is fixed by the languages, not by the rows
 
     @F.arrow_udf("struct<lang: string, score: double>")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from retail_metrics.llm.tables import read_table
+from retail_metrics.llm.tables import read_table, small_batches
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold article text.
@@ -184,5 +184,6 @@ def main_text_column(pages: pa.Array) -> pa.Array:
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page and its length in characters."""
+    small_batches(spark)
     pages = read_table(spark, root, "pages").select("page_id", "url", main_text_column(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))

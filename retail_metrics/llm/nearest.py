@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retail_metrics.llm.tables import freeze, read_table
+from retail_metrics.llm.tables import freeze, read_table, small_batches
 from retail_metrics.llm.words import portions
 
 BLOCK_ROWS, QUERY_ROWS = 16_384, 512
@@ -72,6 +72,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     null ids or vectors take no part, and a query isn't compared with rows of its
     own id. Equal scores go to smaller ids. Other columns are ignored.
     """
+    small_batches(vectors.sparkSession)
 
     def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
         count = max(1, -(-rows.count() // size))

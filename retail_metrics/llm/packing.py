@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from retail_metrics.llm.running import with_running_start
 from retail_metrics.llm.subwords import encoder, tokenizer_file
-from retail_metrics.llm.tables import freeze, read_table
+from retail_metrics.llm.tables import freeze, read_table, small_batches
 from retail_metrics.llm.words import portions, string_bytes
 
 WINDOW, QUANTUM, END_ID = 2048, 256, 1
@@ -33,6 +33,7 @@ def tokenize(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text"
     ``row`` tells documents apart even where ids repeat. The result is written,
     since tokenizing is the costly part.
     """
+    small_batches(docs.sparkSession)
 
     def encode(batches):
         words = encoder(path)

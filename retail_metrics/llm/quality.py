@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_metrics.llm.tables import drawn, read_table, remainder
+from retail_metrics.llm.tables import drawn, read_table, remainder, small_batches
 from retail_metrics.llm.words import portions, range_hashes, split_words, string_bytes, text_slices
 
 MEASURES = (
@@ -166,6 +166,7 @@ class AdditiveModel:
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", rows: int = SAMPLE_ROWS) -> AdditiveModel:
     """Fit on about ``rows`` labelled texts, drawn by a hash of the key; null labels and keys teach nothing."""
+    small_batches(docs.sparkSession)
     usable = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
     sample = usable.where(drawn("key", min(1.0, rows / max(1, usable.count()))))
     # About ``rows`` small rows, whatever the size of the tables.
@@ -185,6 +186,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
 
 def with_quality(docs: DataFrame, model: AdditiveModel, text: str = "text") -> DataFrame:
     """Add ``quality_score`` (0 to 1); null counts as an empty text, an earlier column of that name is replaced."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few lookup tables
 
     @F.arrow_udf("double")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_metrics.llm.subwords import spans
-from retail_metrics.llm.tables import freeze, read_table
+from retail_metrics.llm.tables import freeze, read_table, small_batches
 from retail_metrics.llm.words import Words, gram_hashes, mix, portions, range_hashes, split_words, string_bytes, text_slices
 
 WINDOW, RUN = 50, 10
@@ -191,6 +191,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     other row as reference; rows with equal keys don't repeat one another. Other
     columns stay as they are, except an earlier ``kept``.
     """
+    small_batches(docs.sparkSession)
     content = F.coalesce(F.col(text), F.lit(""))
     named = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(content).alias("sum"), content.alias("text")).where("key IS NOT NULL")
     removals = repeated_windows(named, window, run).select(F.col("key").alias("_key"), F.col("sum").alias("_sum"), F.col("starts").alias("_starts"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_metrics.llm.components import connected_components
-from retail_metrics.llm.tables import freeze, read_table
+from retail_metrics.llm.tables import freeze, read_table, small_batches
 from retail_metrics.llm.words import gram_hashes, mix, portions, range_hashes, split_words, string_bytes, text_slices
 
 BLOCK_ELEMENTS = 200_000
@@ -195,6 +195,7 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     no n-grams and no links; a null key stays null. Equal sets are
     compared once. Sets and n-grams are told apart by 64-bit hashes.
     """
+    small_batches(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
 
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))

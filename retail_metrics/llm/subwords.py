@@ -21,7 +21,7 @@ from retail_metrics.llm.words import SPACE, range_hashes, text_slices, word_boun
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 RUN_BYTES = 1 << 20
-GATHERED_IDS = 1 << 21
+GATHERED_IDS = 1 << 19
 
 _LEADS = np.zeros(256, bool)
 _LEADS[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = True

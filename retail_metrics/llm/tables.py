@@ -12,6 +12,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in batches of 8 MB instead of 64, so that many tasks fit in an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def freeze(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
