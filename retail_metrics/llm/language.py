@@ -30,7 +30,7 @@ FAMILIES = {
 }
 UNDETERMINED = "und"
 FEATURES = 4096
-SAMPLE_PER_LANGUAGE = 1000
+SAMPLE_PER_LANGUAGE = 500
 
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
@@ -142,7 +142,9 @@ def fit_language_model(
 
     sample = usable.where(drawn(key, share) & F.col(text).rlike(r"\p{L}")).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     rows = sample.mapInArrow(features, "lang string, x binary").toArrow()
-    x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
+    x = np.zeros((rows.num_rows, FEATURES), np.float32)
+    for i, stored in enumerate(rows["x"]):
+        x[i] = np.frombuffer(stored.as_buffer(), np.float16)
     return LanguageModel.fit(x, rows["lang"].to_pylist())
 
 
