@@ -83,7 +83,7 @@ class PageParser(HTMLParser):
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         end = self.rawdata.find(">", i)
-        return end + 1 if end >= 0 else -1
+        return end + 1 if end >= 0 else len(self.rawdata)
 
     def within(self, *tags: str) -> bool:
         at = self.at
