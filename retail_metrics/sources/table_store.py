@@ -75,7 +75,9 @@ class KeyedStore:
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.path}/_log")
             rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             rows = []
         if not rows:
             return 0, {}, set()
@@ -124,7 +126,7 @@ class KeyedStore:
             (
                 self.spark.createDataFrame(entry, _LOG_SCHEMA)
                 .coalesce(1)
-                .write.mode("overwrite")
+                .write.mode("errorifexists")  # another writer's version is never replaced
                 .json(f"{self.path}/_log/v={new_version}")
             )
         finally:
