@@ -45,6 +45,8 @@ class SubwordEncoder:
         self.size = max(ranks.values()) + 1
         self.lengths = np.zeros(self.size, np.int64)
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
+        self.spaced = np.zeros(self.size, bool)  # ids that begin with a space
+        self.spaced[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
 
     def encode(self, text: bytes) -> np.ndarray:
         return np.array(self.encoding.encode_ordinary(text.decode()), np.int32)

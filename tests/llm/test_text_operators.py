@@ -8,11 +8,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from retail_metrics.llm import chat_format, contamination, language, likelihood, main_text, nearest, packing, quality, repeated_text, similar_sets
+from retail_metrics.llm import chat_format, contamination, inside_words, language, likelihood, main_text, nearest, packing, quality, repeated_text, similar_sets
 from retail_metrics.llm.subwords import tokenizer_file
+from retail_metrics.llm.words import string_bytes
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, kept string, rank int"
 EMPTY = [None, "", "  \n", "a", "a b"]
@@ -190,3 +192,25 @@ def test_empty_tables(spark):
     assert quality.with_quality(none, quality.fit_quality_model(none, none.selectExpr("doc_id", "1 AS quality"))).count() == 0
     vectors = spark.createDataFrame([], "id long, vector array<int>")
     assert nearest.exact_top_k(vectors, vectors).count() == 0
+
+
+def test_word_continuations_are_probabilities():
+    """After any subword of a word, what may follow adds up to one, for seen and unseen contexts alike."""
+    opens = np.array([True, True, False, False, False, True])  # the last id is the end
+    words = [[0, 2], [0, 2, 3], [1], [1, 3, 3], [0, 2, 3]]
+    keys, counts = np.unique(inside_words.successions(np.concatenate(words), opens), return_counts=True)
+    learned = inside_words.InsideWords.learn(keys, counts, opens)
+    followers = np.array([2, 3, 4, 5])
+    for before, own in [(5, 0), (0, 2), (2, 3), (3, 4), (4, 4)]:
+        wanted = (before * 6 + own) * 6 + followers
+        pairs = lambda at, wanted=wanted: learned.two.log10_probabilities(wanted[at] % 36, 6, lambda rest: learned.one[wanted[at][rest] % 6])
+        logs = learned.three.log10_probabilities(wanted, 6, pairs)
+        assert (10.0**logs).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_single_spacing_keeps_the_words_of_each_text():
+    texts = ["a  b\n", "", " \t", "c", " d e", "é\n\nü "]
+    data, offsets = string_bytes(pa.array(texts))
+    spaced, places = inside_words.single_spaced(data, offsets)
+    got = [spaced[a:z].tobytes().decode() for a, z in zip(places[:-1], places[1:], strict=True)]
+    assert got == ["".join(f" {w}" for w in t.split()) for t in texts]
