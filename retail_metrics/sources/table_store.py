@@ -8,21 +8,28 @@ with these guarantees:
   ``order_by`` (``ingested_at``, then ``ingest_seq``); earlier rows change
   nothing. The merge is associative, commutative and idempotent, so batches
   may be applied in groups, replayed or re-ordered without changing the result.
-* **Atomic commits.** Rows are hash-bucketed by key. A merge rewrites only the
-  buckets its rows touch, into a new version folder, and then records the new
-  bucket map and the applied batch ids in a commit log entry. Readers follow
-  the newest log entry, so a merge interrupted before its log entry is
-  invisible and is simply redone.
+* **Work follows the batch.** A merge writes its own rows as a new part and
+  takes in only those newest parts that are not much larger, so a small batch
+  never rewrites a large table, each row is rewritten a logarithmic number of
+  times, and a table of n rows has about log2(n) parts. Readers resolve the
+  latest row per key over all parts.
+* **Atomic commits.** A part lies in a folder of its own and counts only once a
+  commit log entry names it, so a merge interrupted before its log entry is
+  invisible and is simply redone. Of two writers of one version the second fails.
 * **Replays are no-ops.** Batch ids already in the log are skipped.
 
+Parts that no entry but old ones names stay on disk, as readers may still use
+them; they can be deleted once no such reader is left.
+
 Layout::
 
-    <path>/data/v=<n>/store_bucket=<b>/part-*.parquet   bucket b as of commit n
-    <path>/_log/v=<n>/part-*.json                       commit n: buckets and batches
+    <path>/data/<part>/part-*.parquet   rows, one per key within a part
+    <path>/_log/v=<n>/part-*.json       commit n: the table's parts, and the batches it added
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -32,17 +39,14 @@ from pyspark.sql import types as T
 
 from retail_metrics.operators.dedup import latest_per_key
 from retail_metrics.sources.schemas import DELIVERY_ORDER
-
-BUCKET = "store_bucket"
+from retail_metrics.sources.sinks import write_table_counted
 
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField(
-            "buckets",
-            T.ArrayType(
-                T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("version", T.LongType())])
-            ),
+            "parts",
+            T.ArrayType(T.StructType([T.StructField("part", T.StringType()), T.StructField("rows", T.LongType())])),
         ),
         T.StructField("batches", T.ArrayType(T.StringType())),
     ]
@@ -50,7 +54,7 @@ _LOG_SCHEMA = T.StructType(
 
 
 class KeyedStore:
-    """Latest row per key, stored as versioned, hash-bucketed Parquet."""
+    """Latest row per key, stored as a few Parquet parts of growing size."""
 
     def __init__(
         self,
@@ -59,75 +63,65 @@ class KeyedStore:
         schema: T.StructType,
         keys: Sequence[str],
         order_by: Sequence[str] = DELIVERY_ORDER,
-        buckets: int = 64,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.order_by = list(order_by)
-        self.buckets = buckets
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _head(self) -> tuple[int, dict[int, int], set[str]]:
+    def _log(self) -> DataFrame:
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.path}/_log")
-            rows = log.orderBy(F.col("version").desc()).limit(1).collect()
+            return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.path}/_log")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            rows = []
-        if not rows:
-            return 0, {}, set()
-        head = rows[0]
-        buckets = {int(b["bucket"]): int(b["version"]) for b in head["buckets"] or []}
-        return int(head["version"]), buckets, set(head["batches"] or [])
+            return self.spark.createDataFrame([], _LOG_SCHEMA)
+
+    def _head(self, log: DataFrame) -> tuple[int, list[tuple[str, int]]]:
+        """Newest version and its parts (folder, rows), oldest first."""
+        rows = log.select("version", "parts").orderBy(F.col("version").desc()).limit(1).collect()
+        return (rows[0].version, [(p.part, p.rows) for p in rows[0].parts or []]) if rows else (0, [])
 
     def applied(self) -> set[str]:
         """Batch ids already merged."""
-        return self._head()[2]
+        return {r.batch for r in self._log().select(F.explode("batches").alias("batch")).collect()}
 
-    def _read(self, bucket_map: dict[int, int], only: Sequence[int] | None = None) -> DataFrame:
-        wanted = bucket_map if only is None else {b: bucket_map[b] for b in only if b in bucket_map}
-        if not wanted:
+    def _read(self, parts: Sequence[tuple[str, int]]) -> DataFrame:
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/data/v={v}/{BUCKET}={b}" for b, v in sorted(wanted.items())]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/data/{part}" for part, _ in parts])
 
     def current(self) -> DataFrame:
         """The stored table as of the latest commit."""
-        return self._read(self._head()[1])
+        _, parts = self._head(self._log())
+        rows = self._read(parts)
+        return latest_per_key(rows, self.keys, self.order_by) if len(parts) > 1 else rows
 
     def merge(self, rows: DataFrame, batch_ids: Sequence[str]) -> bool:
         """Merge ``rows`` as the batches ``batch_ids``; False when all were applied."""
-        version, bucket_map, applied = self._head()
+        log = self._log()
+        known = log.select(F.explode("batches").alias("batch")).where(F.col("batch").isin(list(batch_ids)))
+        applied = {r.batch for r in known.collect()}
         pending = [b for b in batch_ids if b not in applied]
         if not pending:
             return False
-        incoming = rows.select(*[f.name for f in self.schema.fields]).withColumn(BUCKET, self._bucket())
-        incoming = incoming.persist()
+        version, parts = self._head(log)
+        incoming = rows.select(*self.schema.fieldNames()).persist()
         try:
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-            new_version = version + 1
-            if touched:
-                stored = self._read(bucket_map, touched).withColumn(BUCKET, self._bucket())
-                merged = latest_per_key(stored.unionByName(incoming), self.keys, self.order_by)
-                (
-                    merged.repartition(BUCKET)
-                    .write.mode("overwrite")
-                    .partitionBy(BUCKET)
-                    .parquet(f"{self.path}/data/v={new_version}")
-                )
-            new_map = dict(bucket_map)
-            new_map.update({b: new_version for b in touched})
-            entry = [(new_version, sorted(new_map.items()), sorted(applied | set(pending)))]
+            size = incoming.count()
+            if size:
+                kept = list(parts)
+                while kept and kept[-1][1] <= 2 * size:
+                    size += kept.pop()[1]
+                merged = latest_per_key(self._read(parts[len(kept) :]).unionByName(incoming), self.keys, self.order_by)
+                part = uuid.uuid4().hex
+                parts = [*kept, (part, write_table_counted(merged, f"{self.path}/data/{part}"))]
             (
-                self.spark.createDataFrame(entry, _LOG_SCHEMA)
+                self.spark.createDataFrame([(version + 1, parts, pending)], _LOG_SCHEMA)
                 .coalesce(1)
                 .write.mode("errorifexists")  # another writer's version is never replaced
-                .json(f"{self.path}/_log/v={new_version}")
+                .json(f"{self.path}/_log/v={version + 1}")
             )
         finally:
             incoming.unpersist()
