@@ -12,7 +12,9 @@ from retail_metrics.operators import history, model, quality
 from retail_metrics.operators.dedup import latest_per_key
 from retail_metrics.plans.feeds import StoreFeeds
 from retail_metrics.plans.sqlparts import clean_sql, latest_sql, upper_strip_sql
-from retail_metrics.sources.schemas import FACT_SCHEMAS, FEED_KEYS, FEEDS
+from retail_metrics.plans.warehouse import write_warehouse_table
+from retail_metrics.session import run_folder
+from retail_metrics.sources.schemas import FACT_SCHEMAS, FEED_KEYS, FEEDS, MONTH
 
 FACT_STATUSES = ("Created", "Paid", "Fulfilled", "Shipped", "Delivered", "Returned", "Cancelled")
 
@@ -365,21 +367,23 @@ UNION ALL SELECT 'fct_inventory_daily', 'on_hand_not_null', count(*), count(*) F
 
 
 def table_rule_check(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Check fact tables against their declared types and value rules.
+    """Check written fact tables against their declared types and value rules.
 
-    With ``warehouse`` (a folder written by the warehouse build) the written
-    tables are checked; otherwise the same tables are derived from the feeds.
+    The tables are read from ``warehouse``, a folder written by the warehouse
+    build. Without one they are first written to a folder of this run.
     """
     f = StoreFeeds(spark, root)
-    if warehouse:
-        tables = {name: spark.read.parquet(f"{warehouse.rstrip('/')}/{name}") for name in FACT_SCHEMAS}
-    else:
-        tables = {
+    if not warehouse:
+        warehouse = run_folder(spark, "table_rule_check")
+        built = {
             "fct_orders": f.fct_orders,
             "fct_order_items": model.fct_order_items(f.lines_latest),
             "fct_returns": model.fct_returns(f.refunds_latest, f.lines_latest),
             "fct_inventory_daily": model.fct_inventory_daily(f.stock_latest),
         }
+        for name, table in built.items():
+            write_warehouse_table(table, warehouse, name)
+    tables = {name: spark.read.parquet(f"{warehouse.rstrip('/')}/{name}").drop(MONTH) for name in FACT_SCHEMAS}
     known_orders = f.orders_latest.select("order_id").distinct().withColumn("_known", F.lit(True))
     items = tables["fct_order_items"].join(known_orders, "order_id", "left")
     rules = {

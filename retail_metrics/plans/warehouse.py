@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_metrics.functions import discount_amount, gross_amount, sum0
+from retail_metrics.functions import discount_amount, gross_amount, month_of, sum0
 from retail_metrics.functions.money import AMOUNT, AMOUNT6
 from retail_metrics.operators import history, model, quality, revenue
 from retail_metrics.plans import customers
@@ -24,6 +24,7 @@ from retail_metrics.plans.sqlparts import (
     clean_sql,
 )
 from retail_metrics.session import checkpoint_root, run_folder
+from retail_metrics.sources.schemas import FACT_DATES, MONTH
 from retail_metrics.sources.sinks import write_table, write_table_counted
 
 DIM_DATE_SQL = f"""
@@ -192,6 +193,15 @@ def warehouse_tables(feeds: StoreFeeds) -> dict[str, DataFrame]:
     }
 
 
+def write_warehouse_table(df: DataFrame, out: str, name: str) -> int:
+    """Write one table, dated facts by month; returns the number of rows."""
+    if name not in FACT_DATES:
+        return write_table_counted(df, f"{out}/{name}")
+    # Rebalancing gives few files per month and splits months with many rows.
+    monthly = df.withColumn(MONTH, month_of(FACT_DATES[name])).hint("rebalance", MONTH)
+    return write_table_counted(monthly, f"{out}/{name}", [MONTH])
+
+
 def default_warehouse_folder(spark: SparkSession, root: str) -> str:
     """A stable folder per feed location, so a rerun replaces the same tables."""
     slug = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
@@ -203,12 +213,12 @@ def warehouse_build(spark: SparkSession, root: str, out: str | None = None) -> D
 
     Each feed is deduplicated once into ``<out>/_staged`` and every table is
     derived from those current tables. Every table is written with overwrite
-    semantics to ``<out>/<table>``, so
-    rerunning over the same feeds leaves the same rows and never appends
+    semantics to ``<out>/<table>``, dated facts in one folder per month, so a
+    filter on ``month`` reads only those; rerunning over the same feeds leaves the same rows and never appends
     duplicates. Returns one row per written table with its row count,
     observed while writing.
     """
     out = (out or default_warehouse_folder(spark, root)).rstrip("/")
     tables = warehouse_tables(StagedFeeds.stage(spark, root, f"{out}/_staged"))
-    counts = [(name, write_table_counted(df, f"{out}/{name}")) for name, df in tables.items()]
+    counts = [(name, write_warehouse_table(df, out, name)) for name, df in tables.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

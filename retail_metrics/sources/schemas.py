@@ -110,6 +110,15 @@ FEED_KEYS: dict[str, tuple[str, ...]] = {
 # Delivery order: a later (ingested_at, ingest_seq) replaces an earlier one.
 DELIVERY_ORDER: tuple[str, ...] = ("ingested_at", "ingest_seq")
 
+# Written fact tables lie in one folder per month of this date; rows without one have their own.
+MONTH = "month"
+FACT_DATES: dict[str, str] = {
+    "fct_orders": "order_date",
+    "fct_returns": "refund_date",
+    "fct_inventory_daily": "date",
+    "fct_revenue_daily": "date",
+}
+
 # Declared schemas of the written warehouse tables, used by contract checks.
 FACT_SCHEMAS: dict[str, T.StructType] = {
     "fct_orders": _fields(
