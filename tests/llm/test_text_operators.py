@@ -214,3 +214,11 @@ def test_single_spacing_keeps_the_words_of_each_text():
     spaced, places = inside_words.single_spaced(data, offsets)
     got = [spaced[a:z].tobytes().decode() for a, z in zip(places[:-1], places[1:], strict=True)]
     assert got == ["".join(f" {w}" for w in t.split()) for t in texts]
+
+
+def test_likelihood_of_texts_without_words_or_training(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, " \n"), (4, "a b")], "doc_id long, text string").repartition(4)
+    for learned in (docs, docs.where("false")):
+        got = {r.doc_id: r for r in likelihood.score_likelihood(docs, learned, tokenizer_file()).collect()}
+        assert [got[i].n_tokens for i in (1, 2, 3, 4)] == [1, 1, 1, 3]
+        assert got[1].score == got[2].score == got[3].score and all(math.isfinite(r.score) for r in got.values())
