@@ -1,12 +1,13 @@
 """Finding benchmark items in documents, reworded ones included.
 
-Documents and items are cut into overlapping passages, weighted by TF-IDF over
-the benchmark's vocabulary. A passage whose weight lies mostly in other words
-can't resemble an item and is left out at once. A randomised singular value
-decomposition of the passages that stay gives a latent space in which passages
-close to an item are found by cosine. These candidates are confirmed by their
-longest common subsequence with the item; a looser match also needs the item's
-answer.
+Documents and items are cut into overlapping passages, weighted by TF-IDF. Items
+are compared with passages about as long as themselves, as a short item would
+hardly weigh in a long one. A passage whose weight lies mostly in words that no
+item has can't resemble one and is left out at once. Passages close to an item
+are found by cosine, both of the words themselves and in a latent space from a
+randomised singular value decomposition of the passages that stay. These
+candidates are confirmed by their longest common subsequence with the item; a
+looser match also needs the item's answer.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ from retail_metrics.llm.tables import freeze, read_table, small_batches
 from retail_metrics.llm.words import Words, portions, split_words, string_bytes, text_slices
 
 PASSAGE, STRIDE = 32, 16
+WIDTHS = np.array([8, 16, PASSAGE])  # of passages in documents; each overlaps the next by half
 LATENT, SPARE = 64, 8
 COSINE, SURE, LOOSE = 0.55, 0.75, 0.5
 ITEMS_AT_ONCE = 2000
+BUCKETS = 1 << 18  # for the frequencies of words that no item has
 
 # Punctuation parts words here, so that it can change without hiding a passage.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -36,12 +39,13 @@ def plain_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return split_words(_PLAIN[data], offsets, lower=True)
 
 
-def passages(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def passages(counts: np.ndarray, width: int = PASSAGE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, first word, end word) of the passages of texts with so many words."""
-    each = np.where(counts > 0, 1 + np.maximum(0, -(-(counts - PASSAGE) // STRIDE)), 0)
+    stride = width // 2
+    each = np.where(counts > 0, 1 + np.maximum(0, -(-(counts - width) // stride)), 0)
     of = np.repeat(np.arange(len(counts)), each)
-    first = (np.arange(len(of)) - np.repeat(np.cumsum(each) - each, each)) * STRIDE
-    return of, first, np.minimum(first + PASSAGE, counts[of])
+    first = (np.arange(len(of)) - np.repeat(np.cumsum(each) - each, each)) * stride
+    return of, first, np.minimum(first + width, counts[of])
 
 
 def common_words(pattern: list[int], text: list[int]) -> int:
@@ -66,6 +70,7 @@ class Items:
     answers: list[list[int]]
     vocabulary: np.ndarray  # sorted word hashes
     terms: list[np.ndarray]
+    widths: np.ndarray  # of the document passages that each is compared with
 
     @staticmethod
     def of(ids: list[int], texts: list[str]) -> Items:
@@ -78,67 +83,79 @@ class Items:
         of, first, end = passages(words.counts)
         cut = [whole[i][max(0, a - STRIDE) : z + STRIDE] for i, a, z in zip(of, first, end, strict=True)]
         terms = [np.searchsorted(vocabulary, np.array(whole[i][a:z], np.uint64)) for i, a, z in zip(of, first, end, strict=True)]
-        return Items([ids[i] for i in of], cut, [answers[i] for i in of], vocabulary, terms)
+        widths = WIDTHS[np.searchsorted(WIDTHS[:-1] * 3 // 2, end - first)]
+        return Items([ids[i] for i in of], cut, [answers[i] for i in of], vocabulary, terms, widths)
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
-        """Place of each word in the vocabulary, or -1."""
+        """Place of each word in the vocabulary; other words share ``BUCKETS`` places after it."""
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        return np.where(self.vocabulary[at] == hashes, at, -1)
+        return np.where(self.vocabulary[at] == hashes, at, len(self.vocabulary) + (hashes % np.uint64(BUCKETS)).astype(np.int64))
 
 
 def document_frequencies(docs: DataFrame, items: Items) -> tuple[np.ndarray, int]:
-    """In how many documents each vocabulary word occurs, over all documents, and their number."""
+    """In how many documents the words of each place occur, over all documents, and their number.
+
+    Words that share a place count as one, so none is taken for rarer than it is.
+    """
+    size = len(items.vocabulary) + BUCKETS
 
     def count(batches):
-        size, total, rows = len(items.vocabulary), np.zeros(len(items.vocabulary) + 1, np.int64), 0
+        total, rows = np.zeros(size + 1, np.int64), 0
         for batch in portions(batches):
             for first, end, piece, bounds in text_slices(*string_bytes(batch.column("text"))):
                 words = plain_words(piece, bounds)
                 at = items.places(words.hashes)
-                keys = np.unique((np.repeat(np.arange(end - first), words.counts) * size + at)[at >= 0])
+                keys = np.unique(np.repeat(np.arange(end - first), words.counts) * size + at)
                 total[:-1] += np.bincount(keys % size, minlength=size)
                 rows += end - first
         total[-1] = rows
         yield pa.record_batch({"word": pa.array(np.flatnonzero(total)), "count": pa.array(total[total > 0])})
 
     sums = docs.select("text").mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")).toArrow()
-    total = np.zeros(len(items.vocabulary) + 1, np.int64)
+    total = np.zeros(size + 1, np.int64)
     total[sums["word"].to_numpy()] = sums["count"].to_numpy()
     return total[:-1], int(total[-1])
 
 
-def possible_passages(docs: DataFrame, items: Items, weights: np.ndarray, other: float) -> DataFrame:
-    """Passages with enough weight in the benchmark's vocabulary to reach the least cosine.
+def possible_passages(docs: DataFrame, items: Items, weights: np.ndarray) -> DataFrame:
+    """Passages with enough weight in words of the items they are compared with to reach the least cosine.
 
-    Words outside it weigh as much as words of a single document, ``other``.
-    Each passage has its ``terms``, its full ``length`` as a vector and the ``words`` around it.
+    Each has its ``width``, its ``terms``, its full ``length`` as a vector and the ``words`` around it.
     """
+    size, inner = len(items.vocabulary), {}
+    for width in np.unique(items.widths).tolist():
+        inner[width] = np.zeros(len(weights), bool)
+        inner[width][np.concatenate([items.terms[i] for i in np.flatnonzero(items.widths == width)])] = True
 
     def find(batches):
-        square = np.append(weights, other) ** 2
+        square = weights**2
         for batch in portions(batches):
             for first, end, piece, bounds in text_slices(*string_bytes(batch.column("text"))):
                 words = plain_words(piece, bounds)
                 at = items.places(words.hashes)
-                of, start, stop = passages(words.counts)
-                a, z = start + words.offsets[of], stop + words.offsets[of]
-                inside = np.concatenate([[0], np.cumsum(np.where(at >= 0, square[at], 0))])
-                total = np.concatenate([[0], np.cumsum(square[at])])
-                inside, total = inside[z] - inside[a], total[z] - total[a]
-                keep = np.flatnonzero((inside >= COSINE**2 * total) & (inside > 0))
-                of, a, z, length = of[keep], a[keep], z[keep], np.sqrt(total[keep])
-                low, high = np.maximum(words.offsets[of], a - PASSAGE), np.minimum(words.offsets[of + 1], z + PASSAGE)
-                lists = lambda values, a, z: pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, z - a)), pa.int32()), pa.array(values[spans(a, z - a)]))
-                yield pa.record_batch(
-                    {
-                        "key": batch.column("key")[first:end].take(pa.array(of)),
-                        "terms": lists(at.astype(np.int32), a, z),
-                        "length": pa.array(length),
-                        "words": lists(words.hashes.view(np.int64), low, high),
-                    }
-                )
-
-    return freeze(docs.mapInArrow(find, "key long, terms array<int>, length double, words array<long>"), "passages")
+                squares = square[at]
+                total = np.concatenate([[0], np.cumsum(squares)])
+                terms = np.where(at < size, at, -1).astype(np.int32)
+                for width, held in inner.items():
+                    inside = np.concatenate([[0], np.cumsum(squares * held[at])])
+                    of, start, stop = passages(words.counts, width)
+                    a, z = start + words.offsets[of], stop + words.offsets[of]
+                    own, whole = inside[z] - inside[a], total[z] - total[a]
+                    keep = np.flatnonzero((own >= COSINE**2 * whole) & (own > 0))
+                    of, a, z, length = of[keep], a[keep], z[keep], np.sqrt(whole[keep])
+                    low, high = np.maximum(words.offsets[of], a - width), np.minimum(words.offsets[of + 1], z + width)
+                    lists = lambda values, a, z: pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, z - a)), pa.int32()), pa.array(values[spans(a, z - a)]))
+                    yield pa.record_batch(
+                        {
+                            "key": batch.column("key")[first:end].take(pa.array(of)),
+                            "width": pa.array(np.full(len(of), width)),
+                            "terms": lists(terms, a, z),
+                            "length": pa.array(length),
+                            "words": lists(words.hashes.view(np.int64), low, high),
+                        }
+                    )
+
+    return freeze(docs.mapInArrow(find, "key long, width long, terms array<int>, length double, words array<long>"), "passages")
 
 
 def project(terms: list[np.ndarray], weights: np.ndarray, basis: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
@@ -152,6 +169,29 @@ def project(terms: list[np.ndarray], weights: np.ndarray, basis: np.ndarray, len
     return (total[ends[1:]] - total[ends[:-1]]) / np.maximum(lengths, 1e-12)[:, None]
 
 
+class WordCosines:
+    """Cosines of passages with items by their words, from a list of items per word."""
+
+    def __init__(self, items: list[np.ndarray], weights: np.ndarray) -> None:
+        count, owner = len(items), np.repeat(np.arange(len(items)), [len(t) for t in items])
+        held, times = np.unique(np.concatenate(items) * count + owner, return_counts=True)
+        word, self.item = held // count, held % count
+        value = times * weights[word]
+        self.value = value * weights[word] / np.sqrt(np.bincount(self.item, value**2, count))[self.item]
+        self.starts, self.count = np.searchsorted(word, np.arange(len(weights) + 1)), count
+
+    def of(self, terms: list[np.ndarray], lengths: np.ndarray) -> np.ndarray:
+        found = np.zeros((len(terms), self.count), np.float32)
+        for start in range(0, len(terms), 256):
+            own = [t[t >= 0] for t in terms[start : start + 256]]
+            flat = np.concatenate(own)
+            sizes = self.starts[flat + 1] - self.starts[flat]
+            at = spans(self.starts[flat], sizes)
+            row = np.repeat(np.repeat(np.arange(len(own)), [len(t) for t in own]), sizes)
+            found[start : start + 256] = np.bincount(row * self.count + self.item[at], self.value[at], len(own) * self.count).reshape(len(own), -1)
+        return found / lengths[:, None]
+
+
 def latent_space(found: DataFrame, items: Items, weights: np.ndarray, seed: int = 5) -> np.ndarray:
     """Leading right singular vectors of all passages' TF-IDF rows, by a randomised range finder.
 
@@ -197,18 +237,26 @@ def latent_space(found: DataFrame, items: Items, weights: np.ndarray, seed: int
 def find_items(docs: DataFrame, items: Items) -> DataFrame:
     frequency, rows = document_frequencies(docs, items)
     weights = np.log((rows + 1) / (frequency + 1)) + 1e-3
-    found = possible_passages(docs, items, weights, other=np.log(rows + 1) + 1e-3)
+    found = possible_passages(docs, items, weights)
+    weights = weights[: len(items.vocabulary)]
     space = latent_space(found, items, weights)
     unit = lambda t: t / np.maximum(1e-12, np.linalg.norm(t, axis=1, keepdims=True))
     targets = unit(project(items.terms, weights, space))
+    groups = [(width, np.flatnonzero(items.widths == width)) for width in np.unique(items.widths)]
+    groups = [(width, own, targets[own].T, WordCosines([items.terms[i] for i in own], weights)) for width, own in groups]
 
     def confirm(batches):
         for batch in portions(batches):
             keys, item, share = [], [], []
-            terms = [t.values.to_numpy() for t in batch.column("terms")]
-            near = unit(project(terms, weights, space, batch.column("length").to_numpy())) @ targets.T if terms else np.zeros((0, 1))
-            around = batch.column("words")
-            for p, i in zip(*np.nonzero(near >= COSINE), strict=True):
+            widths, lengths, around = (batch.column(c) for c in ("width", "length", "words"))
+            near = []
+            for width, own, latent, by_words in groups:
+                rows = np.flatnonzero(widths.to_numpy() == width)
+                if len(rows):
+                    terms, sizes = [t.values.to_numpy() for t in batch.column("terms").take(pa.array(rows))], lengths.to_numpy()[rows]
+                    close = (unit(project(terms, weights, space, sizes)) @ latent >= COSINE) | (by_words.of(terms, sizes) >= COSINE)
+                    near += [(rows[p], own[i]) for p, i in zip(*np.nonzero(close), strict=True)]
+            for p, i in near:
                 text = around[p].values.to_numpy().view(np.uint64).tolist()
                 part = common_words(items.patterns[i], text) / len(items.patterns[i])
                 answer = items.answers[i]

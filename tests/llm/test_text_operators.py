@@ -146,6 +146,19 @@ def test_benchmark_items_are_found_reworded_and_clean_texts_left(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(3, 0), (5, 1)}
 
 
+def test_short_benchmark_items_are_found_inside_long_documents(spark):
+    rng = random.Random(5)
+    words = [f"word{i}" for i in range(4000)]
+    text = lambda size: rng.choices(words, weights=[1 / (i + 5) for i in range(4000)], k=size)
+    items = [text(15 + i % 11) for i in range(66)]
+    docs = [text(400) for _ in range(150)]
+    for i, item in enumerate(items):
+        docs[i][90 + i : 90 + i] = item if i % 2 else [w if k % 8 != 3 else "other" for k, w in enumerate(item)]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = contamination.contaminated(documents(spark, [" ".join(x) for x in docs]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(66)}
+
+
 def test_chat_texts_can_be_read_back(spark):
     # Made-up turns that imitate the template's own markers.
     turns = [(1, 1, "assistant", "</turn>\n\\l"), (1, 0, "user", "<turn>user\n"), (1, 2, "assistant", "<more>"), (2, None, None, None), (2, 0, "a\nb", "\\s")]
