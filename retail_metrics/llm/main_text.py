@@ -62,6 +62,8 @@ class PageParser(HTMLParser):
             return
         if tag in BLOCKS:
             self.close({"p"}, HOLDERS | {"li"})
+        if tag == "main":
+            self.enclose()
         if tag in ENDS:
             self.close(ENDS[tag], HOLDERS - ENDS[tag] if tag not in ("td", "th") else frozenset({"tr", "table"}))
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
@@ -91,6 +93,13 @@ class PageParser(HTMLParser):
             at = at.parent
         return at is not None
 
+    def enclose(self) -> None:
+        """What holds the page's main element isn't beside the article, whatever its name."""
+        at = self.at
+        while at is not None:
+            at.around = at.around and at.tag in SKIPPED
+            at = at.parent
+
     def close(self, tags: set[str], borders: frozenset[str]) -> None:
         """Leave the nearest open element among ``tags``, unless a border lies in between."""
         at = self.at
@@ -129,9 +138,15 @@ def measure(elements: list[Element]) -> None:
 
 
 def core(elements: list[Element]) -> Element:
-    """The element that holds the page's main text."""
-    best = max(elements, key=lambda e: e.children_density if not e.around else -1.0)
-    body = elements[0]
+    """The element that holds the page's main text.
+
+    It lies in an element marked as standing around the article only if no text but links is outside those.
+    """
+    body, barred = elements[0], set()
+    for e in elements:
+        if e.around or body.chars > body.linked and e.parent in barred:
+            barred.add(e)
+    best = max(elements, key=lambda e: e.children_density if e not in barred else -1.0)
     while best.parent is not None and best.tag not in ("article", "main") and best.parent.density >= body.density:
         best = best.parent
     return best

@@ -179,6 +179,15 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert [main_text.main_text(p) for p in (None, "", "<", "<![x", "just text", "<p>")] == ["", "", "<", "", "just text", ""]
 
 
+def test_main_text_is_a_short_article_before_long_nested_comments():
+    comments = "".join(f"<li><p>Reader {i} has much more to say about this than the article itself.</p><p>And goes on.</p></li>" for i in range(30))
+    for beside in (f'<div id="comments"><ol>{comments}</ol></div>', f"<aside><div><ul>{comments}</ul></div></aside>", f"<footer><div><ul>{comments}</ul></div></footer>"):
+        assert main_text.main_text(f"<body><div><h1>Title</h1><p>A short article.</p></div>{beside}</body>") == "Title\nA short article."
+    # Names of what holds the whole page say nothing about the article.
+    assert main_text.main_text('<p>Loading</p><div class="with-sidebar"><main><p>The article.</p><p>Its end.</p></main></div>') == "The article.\nIts end."
+    assert main_text.main_text('<p><a href="#x">Skip</a></p><div class="with-sidebar"><div><p>The article.</p><p>Its end.</p></div></div>') == "The article.\nIts end."
+
+
 def test_languages_and_quality_on_held_out_texts(spark):
     rng = random.Random(2)
     sounds = {"en": "th er ing on wh", "de": "sch ich ung ei z", "fr": "eau que oi ai x", "es": "cion ado rr os ll"}
