@@ -24,7 +24,7 @@ from retail_metrics.llm.tables import freeze, read_table, small_batches
 from retail_metrics.llm.words import gram_hashes, mix, portions, range_hashes, split_words, string_bytes, text_slices
 
 BLOCK_ELEMENTS = 200_000
-BUCKET_ENTRIES = 2_000_000
+BUCKET_ENTRIES = 500_000
 WEAK = 1
 
 

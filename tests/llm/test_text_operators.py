@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from retail_metrics.llm import chat_format, contamination, inside_words, language, likelihood, main_text, nearest, packing, quality, repeated_text, similar_sets
 from retail_metrics.llm.subwords import tokenizer_file
 from retail_metrics.llm.words import string_bytes
@@ -66,7 +67,7 @@ def test_repeated_passages_match_brute_force(spark, texts):
         assert split(got[i].text) == [x for x, g in zip(w, gone, strict=True) if not g]
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 85)])
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 85), (5, 80)])
 def test_similarity_classes_match_brute_force(spark, texts, size, percent):
     sets = []
     for text in texts:
@@ -82,6 +83,13 @@ def test_similarity_classes_match_brute_force(spark, texts, size, percent):
     assert sorted(tuple(r) for r in got) == [(i, len(s), root[i]) for i, s in enumerate(sets)]
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    base = [f"w{i}" for i in range(50)]
+    edited = lambda *at: " ".join("new" if i in at else w for i, w in enumerate(base))
+    docs = documents(spark, [edited(), edited(25), edited(10, 35)])  # 41 of 51 and 36 of 56 n-grams shared with the first
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()} == {0, 2}
+
+
 def test_packing_places_every_id_once(spark, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = [e.ids + [1] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
