@@ -14,14 +14,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def scd2_history(
+def price_versions(
     rows: DataFrame,
     key: str = "product_id",
     tracked: str = "price",
     ts: str = "ingested_at",
     seq: str = "ingest_seq",
 ) -> DataFrame:
-    """Versions of ``tracked`` per ``key`` with ``start_date`` and ``end_date``."""
+    """Versions of ``tracked`` per ``key``, each with its neighbours.
+
+    Next to ``start_date`` and ``end_date`` a version has ``previous_price`` and
+    ``previous_start`` of the version before it, and ``is_first``. Changes within
+    one load follow each other in order of ``seq``.
+    """
     deliveries = rows.select(key, tracked, ts, seq).distinct()
     ordered = Window.partitionBy(key).orderBy(ts, seq)
     opened = deliveries.withColumn("_prev", F.lag(tracked).over(ordered)).withColumn(
@@ -33,12 +38,12 @@ def scd2_history(
         tracked,
         F.col(ts).alias("start_date"),
         F.lead(ts).over(ordered).alias("end_date"),
+        F.lag(tracked).over(ordered).alias("previous_price"),
+        F.lag(ts).over(ordered).alias("previous_start"),
+        (F.col("_n") == 1).alias("is_first"),
     )
 
 
-def with_previous_version(history: DataFrame, key: str = "product_id", tracked: str = "price") -> DataFrame:
-    """Adds the previous version's value and whether this version is the first."""
-    ordered = Window.partitionBy(key).orderBy("start_date")
-    return history.withColumn("previous_price", F.lag(tracked).over(ordered)).withColumn(
-        "is_first", F.row_number().over(ordered) == 1
-    )
+def scd2_history(rows: DataFrame, key: str = "product_id", tracked: str = "price") -> DataFrame:
+    """Versions of ``tracked`` per ``key`` with ``start_date`` and ``end_date``."""
+    return price_versions(rows, key, tracked).select(key, tracked, "start_date", "end_date")

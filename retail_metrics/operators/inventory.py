@@ -7,7 +7,7 @@ hash aggregation combines map-side and never gathers a product's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_metrics.functions import ratio, sum0
@@ -106,3 +106,35 @@ def days_of_supply(
             F.when(F.col("avg_daily_units") > 0, F.col("on_hand").cast("double") / F.col("avg_daily_units")),
         )
     )
+
+
+def stockout_periods(stock_latest: DataFrame, orders_latest: DataFrame, daily_units: DataFrame) -> DataFrame:
+    """Unbroken runs of days on which a product's stock was used up, with the units ordered on them.
+
+    Stock starts anew at each count and falls by the units ordered on later days
+    (``daily_units``: product_id, date, units). It changes only on days with a count or an
+    order, so those days are all that is looked at; each stands for the days up to the
+    next one. The last day is the latest order or count of the store.
+    """
+    counts = stock_latest.where(F.col("on_hand").isNotNull()).select("product_id", F.col("received_date").alias("date"), "on_hand")
+    ends = orders_latest.agg(F.max("order_date").alias("_o")).crossJoin(stock_latest.agg(F.max("received_date").alias("_s")))
+    end = ends.select(F.greatest("_o", "_s").alias("_end"))
+    days = counts.join(daily_units, ["product_id", "date"], "full").withColumn("units", F.coalesce("units", F.lit(0)))
+    by_day = Window.partitionBy("product_id").orderBy("date")
+    ordered = days.withColumn("_ordered", F.sum("units").over(by_day))
+    # The latest count and the units ordered up to it.
+    count = F.when(F.col("on_hand").isNotNull(), F.struct("on_hand", "_ordered"))
+    known = ordered.withColumn("_count", F.last(count, ignorenulls=True).over(by_day)).where("_count IS NOT NULL")
+    stock = known.select(
+        "product_id",
+        "date",
+        "units",
+        (F.col("_count.on_hand") - (F.col("_ordered") - F.col("_count._ordered")) <= 0).alias("_out"),
+        F.lead("date").over(by_day).alias("_next"),
+    )
+    starts = F.col("_out") & ~F.coalesce(F.lag("_out").over(by_day), F.lit(False))
+    runs = stock.withColumn("_run", F.sum(starts.cast("int")).over(by_day)).where("_out").crossJoin(F.broadcast(end))
+    until = F.coalesce(F.date_sub("_next", 1), "_end")
+    return runs.groupBy("product_id", "_run").agg(
+        F.min("date").alias("start_date"), F.max(until).alias("end_date"), F.sum("units").cast("bigint").alias("units_ordered")
+    ).select("product_id", "start_date", "end_date", (F.datediff("end_date", "start_date") + 1).alias("days"), "units_ordered")

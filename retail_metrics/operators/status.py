@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from retail_metrics.functions import ratio
 
 ORDER_FLOW = ("created", "paid", "fulfilled", "delivered", "returned")
+OPEN_STATUSES = ("created", "paid", "fulfilled")
+DAY_MICROS = 86_400_000_000
 
 
 def current_status(log: DataFrame) -> DataFrame:
@@ -85,3 +87,36 @@ def first_flow_break(events: DataFrame, flow: Sequence[str] = ORDER_FLOW) -> Dat
         F.col("_b.previous_status").alias("previous_status"),
         F.col("_b.event_ts").alias("event_ts"),
     )
+
+
+def daily_backlog(log: DataFrame, statuses: Sequence[str] = OPEN_STATUSES) -> DataFrame:
+    """Orders in each open status at the end of every day, and the mean days since they entered it.
+
+    An order enters a day's count with the latest event of that day and leaves it on the
+    day of its next event. Entries and exits are summed per status and day, and a
+    running sum over the calendar gives the orders waiting and how long.
+    """
+    event = F.struct("event_ts", "ingest_seq", "status")
+    day_ends = log.groupBy("order_id", F.to_date("event_ts").alias("date")).agg(F.max(event).alias("_e"))
+    next_day = F.lead("date").over(Window.partitionBy("order_id").orderBy("date"))
+    spells = day_ends.select(
+        F.col("_e.status").alias("status"), "date", next_day.alias("until"),
+        # Time of entry since 1970, exact.
+        (F.unix_date("date") * F.lit(DAY_MICROS) + F.timestamp_diff("MICROSECOND", F.col("date").cast("timestamp_ntz"), F.col("_e.event_ts"))).alias("entered"),
+    ).where(F.col("status").isin(list(statuses)))
+    step = lambda day, sign: F.struct(F.col(day).alias("date"), F.lit(sign).alias("orders"), (sign * F.col("entered").cast("decimal(38,0)")).alias("entered"))
+    steps = spells.select("status", F.inline(F.array(step("date", 1), step("until", -1)))).where("date IS NOT NULL")
+    changes = steps.groupBy("status", "date").agg(F.sum("orders").alias("orders"), F.sum("entered").alias("entered"))
+
+    # One row per day and status from here on.
+    span = log.agg(F.to_date(F.min("event_ts")).alias("_a"), F.to_date(F.max("event_ts")).alias("_z")).where("_a IS NOT NULL")
+    grid = span.select(F.explode(F.sequence("_a", "_z")).alias("date")).withColumn("status", F.explode(F.array(*map(F.lit, statuses))))
+    so_far = Window.partitionBy("status").orderBy("date")
+    waiting = grid.join(changes, ["date", "status"], "left").select(
+        "date", "status",
+        F.coalesce(F.sum("orders").over(so_far), F.lit(0)).alias("orders"),
+        F.sum("entered").over(so_far).alias("_entered"),
+    )
+    waited = F.col("orders") * (F.unix_date("date") + 1).cast("decimal(20,0)") * F.lit(DAY_MICROS) - F.col("_entered")
+    mean = F.when(F.col("orders") > 0, waited.cast("double") / F.lit(float(DAY_MICROS)) / F.col("orders"))
+    return waiting.select("date", "status", "orders", mean.alias("mean_wait_days"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from retail_metrics.functions import gross_amount, month_of, sum0
 from retail_metrics.functions.money import AMOUNT, AMOUNT6
 from retail_metrics.operators import customers as ops
-from retail_metrics.operators import model, revenue
+from retail_metrics.operators import model, revenue, segments
 from retail_metrics.plans.feeds import StoreFeeds
 from retail_metrics.plans.sqlparts import (
     CURRENT_CTES,
@@ -26,6 +26,26 @@ from retail_metrics.plans.sqlparts import (
 
 CURVE_HORIZONS = (0, 7, 14, 30, 60, 90, 180, 365)
 
+SEGMENT_MIGRATION_SQL = f"""
+WITH {CUSTOMER_ORDERS_CTES},
+m AS (
+  SELECT CAST(last_day(CAST(month AS DATE)) AS DATE) AS month_end FROM (
+    SELECT unnest(generate_series(date_trunc('month', min(order_date)), max(order_date), INTERVAL 1 MONTH)) AS month FROM co)
+),
+k AS (
+  SELECT month_end, customer_id, max(order_date) AS r, count(*) AS f, sum(revenue) AS v
+  FROM m JOIN co ON co.order_date <= month_end GROUP BY ALL
+),
+s AS (
+  SELECT month_end, customer_id,
+         (1 + 3 * (rank() OVER (PARTITION BY month_end ORDER BY r) - 1) // count(*) OVER (PARTITION BY month_end))::VARCHAR
+      || (1 + 3 * (rank() OVER (PARTITION BY month_end ORDER BY f) - 1) // count(*) OVER (PARTITION BY month_end))::VARCHAR
+      || (1 + 3 * (rank() OVER (PARTITION BY month_end ORDER BY v) - 1) // count(*) OVER (PARTITION BY month_end))::VARCHAR AS seg
+  FROM k
+),
+b AS (SELECT *, coalesce(lag(seg) OVER (PARTITION BY customer_id ORDER BY month_end), 'New') AS before FROM s)
+SELECT month_end, before AS from_segment, seg AS to_segment, count(*) AS customers FROM b GROUP BY ALL"""
+
 CUSTOMER_FIRST_PURCHASE_SQL = FIRST_PURCHASE_SQL
 
 COHORT_SIZES_SQL = f"""
@@ -385,3 +405,10 @@ def signup_conversion(spark: SparkSession, root: str) -> DataFrame:
         F.avg(F.when(F.col("lag_days") >= 0, F.col("lag_days"))).alias("avg_days_to_first_order"),
     )
 
+
+
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Customers moving between segments of recency, frequency and monetary value per month end."""
+    feeds = StoreFeeds(spark, root)
+    orders = revenue.dated_orders(ops.customer_orders(feeds.orders_latest), feeds.lines_latest)
+    return segments.segment_migration(orders.select("customer_id", "order_date", F.coalesce("revenue", F.lit(0)).alias("revenue")))

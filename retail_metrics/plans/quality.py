@@ -321,7 +321,7 @@ WHERE h.k > 1 GROUP BY 1, 2"""
 def price_change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Catalog price changes per month and category: count, ups, downs, mean change."""
     f = StoreFeeds(spark, root)
-    versions = history.with_previous_version(history.scd2_history(f.raw("product_feed")))
+    versions = history.price_versions(f.raw("product_feed"))
     changes = versions.where(~F.col("is_first")).join(
         f.dim_product.select("product_id", "category"), "product_id", "left"
     )

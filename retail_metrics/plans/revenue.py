@@ -14,7 +14,7 @@ from retail_metrics.functions import (
     upper_strip,
 )
 from retail_metrics.functions.money import AMOUNT, AMOUNT6
-from retail_metrics.operators import asof, history, model
+from retail_metrics.operators import asof, history, model, restatements
 from retail_metrics.operators import revenue as ops
 from retail_metrics.plans.feeds import StoreFeeds
 from retail_metrics.plans.sqlparts import (
@@ -180,6 +180,33 @@ SELECT order_id, product_id, order_date, unit_price, list_price, unit_price - li
 FROM m"""
 
 
+REVENUE_RESTATEMENTS_SQL = """
+WITH t AS (SELECT ingested_at FROM order_feed UNION ALL SELECT ingested_at FROM order_item_feed),
+c AS (
+  SELECT last_day(CAST(m AS DATE)) AS close_date FROM (
+    SELECT unnest(generate_series(date_trunc('month', min(ingested_at)), max(ingested_at), INTERVAL 1 MONTH)) AS m FROM t)
+),
+o AS (
+  SELECT close_date, order_id, order_date FROM c JOIN order_feed ON ingested_at < close_date + 1
+  QUALIFY row_number() OVER (PARTITION BY close_date, order_id ORDER BY ingested_at DESC, ingest_seq DESC) = 1
+),
+l AS (
+  SELECT close_date, order_id, quantity * unit_price AS amount FROM c JOIN order_item_feed ON ingested_at < close_date + 1
+  QUALIFY row_number() OVER (PARTITION BY close_date, order_id, product_id ORDER BY ingested_at DESC, ingest_seq DESC) = 1
+),
+r AS (
+  SELECT close_date, CAST(date_trunc('month', order_date) AS DATE) AS month, sum(amount) AS revenue
+  FROM o JOIN l USING (close_date, order_id) GROUP BY ALL
+),
+m AS (SELECT DISTINCT CAST(date_trunc('month', order_date) AS DATE) AS month FROM o
+      WHERE close_date = (SELECT max(close_date) FROM c) AND order_date IS NOT NULL),
+g AS (
+  SELECT m.month, c.close_date, coalesce(r.revenue, 0) AS revenue FROM m JOIN c ON c.close_date >= last_day(m.month)
+  LEFT JOIN r ON r.month = m.month AND r.close_date = c.close_date
+)
+SELECT *, revenue - lag(revenue) OVER (PARTITION BY month ORDER BY close_date) AS change FROM g"""
+
+
 def _dated_lines(feeds: StoreFeeds) -> DataFrame:
     return ops.dated_lines(feeds.orders_latest, feeds.lines_latest)
 
@@ -379,3 +406,9 @@ def line_price_at_order_date(spark: SparkSession, root: str) -> DataFrame:
         "list_price",
         (F.col("unit_price") - F.col("list_price")).cast("decimal(13,2)").alias("price_gap"),
     )
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's revenue as known at every monthly close since its own, with the changes."""
+    feeds = StoreFeeds(spark, root)
+    return restatements.revenue_restatements(feeds.raw("order_feed"), feeds.raw("order_item_feed"))

@@ -53,6 +53,18 @@ b AS (
 SELECT order_id, CAST(position AS INTEGER) AS position, status, previous_status, event_ts FROM b WHERE k = 1"""
 
 
+DAILY_ORDER_BACKLOG_SQL = """
+WITH e AS (SELECT DISTINCT order_id, status, event_ts, ingest_seq FROM order_status_log),
+d AS (SELECT CAST(unnest(generate_series(CAST(min(event_ts) AS DATE), CAST(max(event_ts) AS DATE), INTERVAL 1 DAY)) AS DATE) AS date FROM e),
+v AS (SELECT *, lead(event_ts) OVER (PARTITION BY order_id ORDER BY event_ts, ingest_seq) AS left_ts FROM e),
+s AS (SELECT unnest(['created', 'paid', 'fulfilled']) AS status)
+SELECT d.date, s.status, count(v.order_id) AS orders,
+       avg((epoch_us(CAST(d.date + 1 AS TIMESTAMP)) - epoch_us(v.event_ts)) / 86400000000.0) AS mean_wait_days
+FROM d CROSS JOIN s
+LEFT JOIN v ON v.status = s.status AND v.event_ts < d.date + 1 AND (v.left_ts IS NULL OR v.left_ts >= d.date + 1)
+GROUP BY d.date, s.status"""
+
+
 def _events(spark: SparkSession, root: str) -> DataFrame:
     return distinct_deliveries(StoreFeeds(spark, root).raw("order_status_log"))
 
@@ -76,3 +88,8 @@ def order_flow_violations(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose events break created, paid, fulfilled, delivered, returned."""
     events = _events(spark, root).select("order_id", "status", "event_ts", "ingest_seq")
     return ops.first_flow_break(events)
+
+
+def daily_order_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Orders waiting in each open status at the end of every day, and for how long."""
+    return ops.daily_backlog(StoreFeeds(spark, root).raw("order_status_log"))

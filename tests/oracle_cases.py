@@ -1,6 +1,6 @@
 """Jobs paired with the SQL that states their result."""
 
-from retail_metrics.plans import current, customers, inventory, models, quality, reports, revenue, status, warehouse
+from retail_metrics.plans import current, customers, inventory, models, products, quality, reports, revenue, status, warehouse
 
 CASES = {
     "daily_report": (reports.daily_report, reports.DAILY_REPORT_SQL),
@@ -103,3 +103,15 @@ CASES.update(
         "forecast_stockout_dates": (models.forecast_stockout_dates, models.FORECAST_STOCKOUT_DATES_SQL),
     }
 )
+
+CASES.update(
+    {
+        "products_bought_together": (products.products_bought_together, products.PRODUCTS_BOUGHT_TOGETHER_SQL),
+        "product_abc_classes": (products.product_abc_classes, products.PRODUCT_ABC_CLASSES_SQL),
+        "price_change_effect": (products.price_change_effect, products.PRICE_CHANGE_EFFECT_SQL),
+        "revenue_restatements": (revenue.revenue_restatements, revenue.REVENUE_RESTATEMENTS_SQL),
+        "stockout_periods": (inventory.stockout_periods, inventory.STOCKOUT_PERIODS_SQL),
+        "daily_order_backlog": (status.daily_order_backlog, status.DAILY_ORDER_BACKLOG_SQL),
+        "segment_migration": (customers.segment_migration, customers.SEGMENT_MIGRATION_SQL),
+    }
+)
