@@ -24,8 +24,9 @@ from retail_metrics.llm.tables import freeze, read_table, small_batches
 from retail_metrics.llm.words import gram_hashes, mix, portions, range_hashes, split_words, string_bytes, text_slices
 
 BLOCK_ELEMENTS = 200_000
-BUCKET_ENTRIES = 500_000
+BUCKET_ENTRIES = 1_000_000
 WEAK = 1
+EMPTY = 1  # empty segments a set may have on top of those that its differences can spoil
 
 
 def word_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -65,7 +66,7 @@ def band_plan(band: int, percent: int) -> tuple[str, int, int, int]:
     segments = spared_segments(differences, low)
     options = [(segments, ("subsets", segments, 1, segments - differences - 1))]
     options += [(cost(comb(differences + k, k), k * low / (differences + k)), ("subsets", differences + k, k, 0)) for k in (2, 3)]
-    parts = ceil((differences + 1) / 2)
+    parts = ceil((differences + 1) / 2) + 2 * EMPTY
     options.append((cost(parts + low, low / parts - 1), ("deletions", parts, 1, 0)))
     return min(options)[1]
 
@@ -75,6 +76,14 @@ def subsets(segments: int, k: int) -> np.ndarray:
     return np.array(list(combinations(range(segments), k)))
 
 
+@cache
+def entry_count(size: int, percent: int) -> int:
+    """About how many entries a set of ``size`` elements gets."""
+    band = floor(log(size) / log(100 / percent) + 1e-9) if size else 0
+    plans = [band_plan(b, percent) for b in (band - 1, band) if b >= 0 and size]
+    return sum({"none": 0, "subsets": comb(segments, k), "deletions": segments + size}[kind] for kind, segments, k, _ in plans)
+
+
 def index_entries(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     """Hashes under which each set is indexed: any two similar, unequal sets share one."""
     found = []
@@ -94,7 +103,11 @@ def index_entries(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
                 sums = halves[0] + (halves[1] << np.uint64(32))
                 place = np.arange(segments, dtype=np.uint64) + np.uint64((b + 1) << 32)
                 if kind == "deletions":
-                    entries += [mix(sums + mix(place)), mix(sums[of] - spread + mix(place)[of])]
+                    # An empty segment says nothing, nor does one that a deletion empties: all sets with one would meet.
+                    # Further segments make up for it. Sets with more empty ones, a few in thousands, still agree
+                    # on others unless their differences pair up in every single one of those.
+                    held = np.bincount(of, minlength=segments)
+                    entries += [mix(sums + mix(place))[held > 0], mix(sums[of] - spread + mix(place)[of])[held[of] > 1]]
                 elif k == 1:
                     # Similar sets agree on more than ``spare`` segments, so as many with hardly any elements can be left out.
                     weak = np.bincount(of, minlength=segments) <= WEAK
@@ -147,8 +160,10 @@ def identified(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
 def meetings(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
     """Edges (a, b) that connect all sets sharing an index entry.
 
-    Entries go to ``buckets`` by hash, packed per batch, so that each bucket's
-    entries can be sorted in the memory of one task.
+    Entries go to ``buckets`` by hash, so that each bucket's entries can be sorted in
+    the memory of one task. A batch's entries for a bucket travel as 32 further bits of
+    their hashes and the places of their sets in a list; sets that meet by chance are
+    told apart when they are compared.
     """
 
     def index(batches):
@@ -164,26 +179,33 @@ def meetings(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFram
                 owners.append(np.repeat(ids[new], [len(x) for x in found]))
             if not any(map(len, entries)):
                 continue
-            entries, owners = np.concatenate(entries), np.concatenate(owners)
-            bucket = (entries % np.uint64(buckets)).astype(np.int64)
+            entries, (sets_met, place) = np.concatenate(entries), np.unique(np.concatenate(owners), return_inverse=True)
+            bucket = ((entries >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            packed = np.stack([entries[order], owners[order]], axis=1)
+            entries, place = entries[order].astype(np.uint32), place[order]
             held, starts = np.unique(bucket[order], return_index=True)
-            parts = [packed[a:z].tobytes() for a, z in zip(starts, [*starts[1:], len(packed)], strict=True)]
-            yield pa.record_batch({"bucket": pa.array(held), "packed": pa.array(parts, pa.binary())})
+            packed = []
+            for a, z in zip(starts, [*starts[1:], len(entries)], strict=True):
+                own, at = np.unique(place[a:z], return_inverse=True)
+                packed.append((entries[a:z].tobytes(), at.astype(np.uint32).tobytes(), sets_met[own].tobytes()))
+            columns = dict(zip(("entries", "places", "sets"), (pa.array(c, pa.binary()) for c in zip(*packed, strict=True)), strict=True))
+            yield pa.record_batch({"bucket": pa.array(held), **columns})
 
     def meet(batches):
         for batch in portions(batches):
             for packed in batch.column("packed"):
-                entries, owners = np.frombuffer(b"".join(packed.as_py()), np.uint64).reshape(-1, 2).T
+                parts = [[column.as_py() for column in packed.values.field(i)] for i in range(3)]
+                entries = np.frombuffer(b"".join(parts[0]), np.uint32)
+                owners = np.concatenate([np.frombuffer(sets, np.int64)[np.frombuffer(places, np.uint32)] for places, sets in zip(*parts[1:], strict=True)])
                 order = np.argsort(entries)
-                entries, owners = entries[order], owners[order].view(np.int64)
+                entries, owners = entries[order], owners[order]
                 starts = np.flatnonzero(np.concatenate([[True], entries[1:] != entries[:-1]]))
                 least = np.repeat(np.minimum.reduceat(owners, starts), np.diff(np.append(starts, len(entries))))
                 edges = np.unique(np.stack([owners, least], axis=1)[owners != least], axis=0)
                 yield pa.record_batch({"a": pa.array(edges[:, 0]), "b": pa.array(edges[:, 1])})
 
-    packed = rows.select("text").mapInArrow(index, "bucket long, packed binary").groupBy("bucket").agg(F.collect_list("packed").alias("packed"))
+    indexed = rows.select("text").mapInArrow(index, "bucket long, entries binary, places binary, sets binary")
+    packed = indexed.groupBy("bucket").agg(F.collect_list(F.struct("entries", "places", "sets")).alias("packed"))
     return packed.select("packed").mapInArrow(meet, "a long, b long")
 
 
@@ -204,11 +226,13 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         for batch in portions(batches):
             for first, end, piece, bounds in text_slices(*string_bytes(batch.column("text"))):
                 counts, ids, _ = identified(piece, bounds, size)
-                yield pa.record_batch({"key": batch.column("key")[first:end], "n_shingles": pa.array(counts), "id": pa.array(ids.view(np.int64), mask=counts == 0)})
+                entries = pa.array([entry_count(n, percent) for n in counts.tolist()], pa.int64())
+                sizes = {"n_shingles": pa.array(counts), "entries": entries}
+                yield pa.record_batch({"key": batch.column("key")[first:end], **sizes, "id": pa.array(ids.view(np.int64), mask=counts == 0)})
 
-    described = freeze(rows.mapInArrow(describe, f"key {kind}, n_shingles long, id long"), "sets")
-    elements = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    near = connected_components(meetings(rows, size, percent, buckets=1 + elements // BUCKET_ENTRIES), "near")
+    described = freeze(rows.mapInArrow(describe, f"key {kind}, n_shingles long, entries long, id long"), "sets")
+    entries = described.agg(F.coalesce(F.sum("entries"), F.lit(0))).first()[0]
+    near = connected_components(meetings(rows, size, percent, buckets=1 + entries // BUCKET_ENTRIES), "near")
     groups = freeze(near.unionByName(near.select(F.col("root").alias("node"), "root").distinct()), "groups")
 
     # Groups are cut into blocks by size, and every two blocks of a group are compared.

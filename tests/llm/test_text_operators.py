@@ -252,3 +252,16 @@ def test_likelihood_of_texts_without_words_or_training(spark):
         got = {r.doc_id: r for r in likelihood.score_likelihood(docs, learned, tokenizer_file()).collect()}
         assert [got[i].n_tokens for i in (1, 2, 3, 4)] == [1, 1, 1, 3]
         assert got[1].score == got[2].score == got[3].score and all(math.isfinite(r.score) for r in got.values())
+
+
+@pytest.mark.parametrize("size", [12, 25, 60, 200])
+def test_index_entries_of_similar_sets_meet_and_of_others_do_not(size):
+    """Sets that differ as much as 80 % allows share an entry; unrelated ones hardly ever do, however many there are."""
+    rng = np.random.default_rng(size)
+    draw = lambda n: rng.integers(0, 1 << 63, n, dtype=np.uint64)
+    entries = lambda made: [set(e.tolist()) for e in similar_sets.index_entries([np.sort(s) for s in made], 80)]
+    spread = size // 9  # each side has this many elements of its own
+    pairs = [(np.concatenate([own[spread:], draw(spread)]), own) for own in (draw(size) for _ in range(200))]
+    assert all(a & b for a, b in zip(*(entries(side) for side in zip(*pairs, strict=True)), strict=True))
+    others = entries([draw(size) for _ in range(600)])
+    assert sum(map(len, others)) - len(set().union(*others)) <= 2
