@@ -65,7 +65,9 @@ def band_plan(band: int, percent: int) -> tuple[str, int, int, int]:
     cost = lambda entries, elements: entries * (1 + 1000 * exp(-elements))
     segments = spared_segments(differences, low)
     options = [(segments, ("subsets", segments, 1, segments - differences - 1))]
-    options += [(cost(comb(differences + k, k), k * low / (differences + k)), ("subsets", differences + k, k, 0)) for k in (2, 3)]
+    for k in (2, 3):
+        segments = differences + k + EMPTY
+        options.append((cost(comb(segments, k), k * low / segments), ("subsets", segments, k, 0)))
     parts = ceil((differences + 1) / 2) + 2 * EMPTY
     options.append((cost(parts + low, low / parts - 1), ("deletions", parts, 1, 0)))
     return min(options)[1]
@@ -102,20 +104,22 @@ def index_entries(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
                 halves = [np.bincount(of, part.astype(float), segments).astype(np.uint64) for part in (spread & np.uint64(0xFFFFFFFF), spread >> np.uint64(32))]
                 sums = halves[0] + (halves[1] << np.uint64(32))
                 place = np.arange(segments, dtype=np.uint64) + np.uint64((b + 1) << 32)
+                # Empty segments say nothing: all sets with an entry of such segments alone would meet. Further segments
+                # make up for leaving those entries out. The few sets with more empty ones still agree on others,
+                # unless their differences happen to spoil every single one of those.
+                held = np.bincount(of, minlength=segments)
                 if kind == "deletions":
-                    # An empty segment says nothing, nor does one that a deletion empties: all sets with one would meet.
-                    # Further segments make up for it. Sets with more empty ones, a few in thousands, still agree
-                    # on others unless their differences pair up in every single one of those.
-                    held = np.bincount(of, minlength=segments)
                     entries += [mix(sums + mix(place))[held > 0], mix(sums[of] - spread + mix(place)[of])[held[of] > 1]]
                 elif k == 1:
                     # Similar sets agree on more than ``spare`` segments, so as many with hardly any elements can be left out.
-                    weak = np.bincount(of, minlength=segments) <= WEAK
+                    weak = held <= WEAK
                     keys = mix(sums + mix(place))
                     entries.append(keys[~weak] if weak.sum() <= spare else keys)
                 else:
                     keys = mix(sums + mix(place))
-                    entries.append(mix(mix(keys)[subsets(segments, k)].sum(axis=1, dtype=np.uint64)))
+                    chosen = subsets(segments, k)
+                    chosen = chosen[(held > 0)[chosen].any(axis=1)]
+                    entries.append(mix(mix(keys)[chosen].sum(axis=1, dtype=np.uint64)))
         found.append(np.concatenate(entries) if entries else np.zeros(0, np.uint64))
     return found
 
