@@ -1,6 +1,6 @@
 """Jobs paired with the SQL that states their result."""
 
-from retail_metrics.plans import current, customers, inventory, models, products, quality, reports, revenue, status, warehouse
+from retail_metrics.plans import current, customers, inventory, models, month_refresh, products, quality, reports, revenue, status, warehouse
 
 CASES = {
     "daily_report": (reports.daily_report, reports.DAILY_REPORT_SQL),
@@ -112,6 +112,7 @@ CASES.update(
         "revenue_restatements": (revenue.revenue_restatements, revenue.REVENUE_RESTATEMENTS_SQL),
         "stockout_periods": (inventory.stockout_periods, inventory.STOCKOUT_PERIODS_SQL),
         "daily_order_backlog": (status.daily_order_backlog, status.DAILY_ORDER_BACKLOG_SQL),
+        "warehouse_month_refresh": (month_refresh.warehouse_month_refresh, month_refresh.WAREHOUSE_MONTH_REFRESH_SQL),
         "segment_migration": (customers.segment_migration, customers.SEGMENT_MIGRATION_SQL),
     }
 )
