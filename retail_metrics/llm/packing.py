@@ -40,7 +40,7 @@ def tokenize(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text"
         kind = np.uint16 if words.size <= 1 << 16 else np.uint32
         for batch in portions(batches):
             data, offsets = string_bytes(batch.column("text"))
-            for first, end, ids, places in words.encode_batch(data, offsets):
+            for first, end, ids, places in words.encode_batch(data, offsets, control=True):
                 places = places + np.arange(end - first + 1)
                 joined = np.full(int(places[-1]), end_id, kind)
                 inner = np.ones(len(joined), bool)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ from retail_metrics.llm.words import SPACE, range_hashes, text_slices, word_boun
 # How this vocabulary cuts text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+END_OF_TEXT = b"<|endoftext|>"  # has the id after the vocabulary's last
 RUN_BYTES = 1 << 20
 GATHERED_IDS = 1 << 19
 
@@ -51,8 +53,16 @@ class SubwordEncoder:
     def encode(self, text: bytes) -> np.ndarray:
         return np.array(self.encoding.encode_ordinary(text.decode()), np.int32)
 
-    def encode_batch(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """(first row, end row, ids, id offsets per text) of runs of texts, in order."""
+    def encode_with_control(self, text: bytes) -> np.ndarray:
+        """Ids of a text in which the end-of-text mark is one id that parts what stands around it."""
+        parts = [self.encode(part) for part in text.split(END_OF_TEXT)]
+        return np.concatenate([parts[0], *(np.append(np.int32(self.size), part) for part in parts[1:])]).astype(np.int32)
+
+    def encode_batch(self, data: np.ndarray, offsets: np.ndarray, control: bool = False) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(first row, end row, ids, id offsets per text) of runs of texts, in order.
+
+        With ``control``, an end-of-text mark written in a text is that one id; else it is text like any other.
+        """
         hashes, cuts, bounds, base = [], [], [np.zeros(1, np.int64)], 0
         for _, _, piece, piece_offsets in text_slices(data, offsets):
             _, ends, _ = word_bounds(piece, piece_offsets)
@@ -72,7 +82,9 @@ class SubwordEncoder:
         bounds = np.concatenate(bounds)
         _, first, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
         ids, begins, counts = self._distinct(data, starts[first], sizes[first])
-        whole = self._oddly_spaced(data, offsets)
+        whole, encode = self._oddly_spaced(data, offsets), self.encode
+        if control and len(marked := self._marked(data, offsets)):
+            whole, encode = np.union1d(whole, marked), self.encode_with_control
         per_text = np.concatenate([[0], np.cumsum(counts[which])])[bounds]
         row, rows = 0, len(offsets) - 1
         while row < rows:
@@ -83,7 +95,7 @@ class SubwordEncoder:
             if len(odd):
                 parts = np.split(found, places[1:-1])
                 for i in odd:
-                    parts[i - row] = self.encode(data[offsets[i] : offsets[i + 1]].tobytes())
+                    parts[i - row] = encode(data[offsets[i] : offsets[i + 1]].tobytes())
                 found, places = np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
             yield row, end, found, places
             row = end
@@ -116,6 +128,12 @@ class SubwordEncoder:
                 total += len(ids)
         return np.concatenate(found), begins, counts
 
+    @staticmethod
+    def _marked(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Texts that hold an end-of-text mark; one that begins in another text is none, but does no harm."""
+        at = np.array([found.start() for found in re.finditer(re.escape(END_OF_TEXT), memoryview(np.ascontiguousarray(data)))], np.int64)
+        return np.unique(np.searchsorted(offsets, at, "right") - 1)
+
     @staticmethod
     def _oddly_spaced(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Texts that may hold white space beyond ASCII, which can join the white space after it."""

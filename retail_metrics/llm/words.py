@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PORTION_BYTES = 1 << 22
-SLICE_BYTES, SLICE_ROWS = 1 << 21, 1024
+SLICE_BYTES, SLICE_ROWS = 1 << 19, 1024
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -91,6 +92,8 @@ def test_pipeline_drops_copies_from_four_fifths_on(spark):
 
 
 def test_packing_places_every_id_once(spark, texts):
+    # Texts made up for this test that hold the vocabulary's control token.
+    texts = [*texts, "one <|endoftext|> two", "<|endoftext|>", "x\n<|endoftext|><|endoftext|>y", "<|endoftext", "|>"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = [e.ids + [1] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     pieces = packing.pack(documents(spark, texts), tokenizer_file()).collect()
@@ -196,6 +199,25 @@ def test_main_text_is_a_short_article_before_long_nested_comments():
     assert main_text.main_text('<p><a href="#x">Skip</a></p><div class="with-sidebar"><div><p>The article.</p><p>Its end.</p></div></div>') == "The article.\nIts end."
 
 
+def test_names_are_weighed_against_the_text_they_hold():
+    long = "<p>" + "The article goes on and on. " * 9 + "</p>"
+    text = " ".join(["The article goes on and on."] * 9)
+    assert main_text.main_text(f'<div class="layout no-sidebar"><h1>T</h1>{long}{long}</div><div>Copyright line</div>').startswith(f"T\n{text}")
+    inside = f'<article>{long}<div class="share-price">Shares rose.</div><p id="related-work">Others too.</p><div class="share"><a href="x">Tweet</a></div>{long}</article>'
+    assert main_text.main_text(inside) == f"{text}\nShares rose.\nOthers too.\n{text}"
+    # Reader comments made up for this test.
+    assert main_text.main_text(f'<article>{long}</article><div class="responses"><article><p>I think so too.</p>{long}</article></div>') == text
+    assert main_text.main_text(f'<div class="ad">{long}</div><article><p>Short.</p></article>') == "Short."
+    assert main_text.main_text(f'<div class="banner">{long}</div><div>By us</div>').startswith(text)
+
+
+def test_time_grows_with_the_page_however_broken():
+    for page in ("<b>" * 60_000 + "</i>" * 60_000, "<p>x<div>" + "<b>" * 60_000 + "<hr>" * 60_000 + "</p>" * 60_000, "<main><span>" * 60_000 + "</div>" * 60_000):
+        began = time.process_time()
+        main_text.main_text(page)
+        assert time.process_time() - began < 30
+
+
 def test_languages_and_quality_on_held_out_texts(spark):
     rng = random.Random(2)
     sounds = {"en": "th er ing on wh", "de": "sch ich ung ei z", "fr": "eau que oi ai x", "es": "cion ado rr os ll"}
