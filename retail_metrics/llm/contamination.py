@@ -48,17 +48,31 @@ def passages(counts: np.ndarray, width: int = PASSAGE) -> tuple[np.ndarray, np.n
     return of, first, np.minimum(first + width, counts[of])
 
 
-def common_words(pattern: list[int], text: list[int]) -> int:
-    """Length of the longest common subsequence, by adding up bit rows."""
-    places: dict[int, int] = {}
-    for i, word in enumerate(pattern):
-        places[word] = places.get(word, 0) | 1 << i
-    full = (1 << len(pattern)) - 1
-    row = full
-    for word in text:
-        if at := row & places.get(word, 0):
-            row = (row + at | row - at) & full
-    return len(pattern) - row.bit_count()
+class Pattern:
+    """A word sequence that texts are compared with."""
+
+    def __init__(self, words: list[int]) -> None:
+        places: dict[int, int] = {}
+        for i, word in enumerate(words):
+            places[word] = places.get(word, 0) | 1 << i
+        self.length = len(words)
+        self.words = np.array(sorted(places), np.uint64)
+        self.places = [places[word] for word in sorted(places)]
+
+    def common(self, text: np.ndarray, least: float = 0) -> int:
+        """Length of the longest common subsequence with ``text``, by adding up bit rows; 0 if surely below ``least``."""
+        if not self.length:
+            return 0
+        at = np.minimum(np.searchsorted(self.words, text), len(self.words) - 1)
+        held = at[self.words[at] == text]
+        if len(held) < least or len(np.unique(held)) + self.length - len(self.words) < least:
+            return 0
+        full = (1 << self.length) - 1
+        row = full
+        for word in held.tolist():
+            if both := row & self.places[word]:
+                row = (row + both | row - both) & full
+        return self.length - row.bit_count()
 
 
 @dataclass
@@ -66,8 +80,8 @@ class Items:
     """Benchmark passages: what each is compared with, and its vector over the vocabulary."""
 
     ids: list[int]
-    patterns: list[list[int]]
-    answers: list[list[int]]
+    patterns: list[Pattern]
+    answers: list[Pattern]
     vocabulary: np.ndarray  # sorted word hashes
     terms: list[np.ndarray]
     widths: np.ndarray  # of the document passages that each is compared with
@@ -84,7 +98,7 @@ class Items:
         cut = [whole[i][max(0, a - STRIDE) : z + STRIDE] for i, a, z in zip(of, first, end, strict=True)]
         terms = [np.searchsorted(vocabulary, np.array(whole[i][a:z], np.uint64)) for i, a, z in zip(of, first, end, strict=True)]
         widths = WIDTHS[np.searchsorted(WIDTHS[:-1] * 3 // 2, end - first)]
-        return Items([ids[i] for i in of], cut, [answers[i] for i in of], vocabulary, terms, widths)
+        return Items([ids[i] for i in of], [Pattern(c) for c in cut], [Pattern(answers[i]) for i in of], vocabulary, terms, widths)
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Place of each word in the vocabulary; other words share ``BUCKETS`` places after it."""
@@ -158,15 +172,42 @@ def possible_passages(docs: DataFrame, items: Items, weights: np.ndarray) -> Dat
     return freeze(docs.mapInArrow(find, "key long, width long, terms array<int>, length double, words array<long>"), "passages")
 
 
-def project(terms: list[np.ndarray], weights: np.ndarray, basis: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
+@dataclass
+class Bags:
+    """Terms of many passages in one array: passage i has those from starts[i] to starts[i + 1]."""
+
+    terms: np.ndarray
+    starts: np.ndarray
+
+    @staticmethod
+    def of_lists(lists: list[np.ndarray]) -> Bags:
+        return Bags(np.concatenate(lists), np.cumsum([0, *map(len, lists)]))
+
+    @staticmethod
+    def of_column(column: pa.ListArray) -> Bags:
+        """Terms of the vocabulary only; others are negative."""
+        terms, starts = column.flatten().to_numpy(), column.offsets.to_numpy()
+        known = terms >= 0
+        return Bags(terms[known], np.concatenate([[0], np.cumsum(known)])[starts - starts[0]])
+
+    def sums(self, rows: np.ndarray) -> np.ndarray:
+        """Per passage, the sum of ``rows`` at its terms."""
+        total, held = np.zeros((len(self.starts) - 1, rows.shape[1]), rows.dtype), np.diff(self.starts) > 0
+        for a in range(0, len(total), 2048):
+            own = np.flatnonzero(held[a : a + 2048]) + a
+            if len(own):
+                first = self.starts[own[0]]
+                total[own] = np.add.reduceat(rows[self.terms[first : self.starts[own[-1] + 1]]], self.starts[own] - first)
+        return total
+
+    def lengths(self, weights: np.ndarray) -> np.ndarray:
+        return np.sqrt(self.sums(weights[:, None] ** 2)[:, 0])
+
+
+def project(bags: Bags, weights: np.ndarray, basis: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
     """Passages' TF-IDF vectors of length one, mapped by ``basis`` (word, direction)."""
-    weighted = weights[:, None] * basis
-    counts = [t[t >= 0] for t in terms]
-    total = np.concatenate([np.zeros((1, basis.shape[1])), np.cumsum(weighted[np.concatenate(counts)], axis=0)]) if counts else np.zeros((1, basis.shape[1]))
-    ends = np.cumsum([0, *map(len, counts)])
-    if lengths is None:
-        lengths = np.array([np.sqrt((weights[t] ** 2).sum()) for t in counts])
-    return (total[ends[1:]] - total[ends[:-1]]) / np.maximum(lengths, 1e-12)[:, None]
+    lengths = bags.lengths(weights) if lengths is None else lengths
+    return bags.sums((weights[:, None] * basis).astype(np.float32)) / np.maximum(lengths, 1e-12)[:, None]
 
 
 class WordCosines:
@@ -180,15 +221,15 @@ class WordCosines:
         self.value = value * weights[word] / np.sqrt(np.bincount(self.item, value**2, count))[self.item]
         self.starts, self.count = np.searchsorted(word, np.arange(len(weights) + 1)), count
 
-    def of(self, terms: list[np.ndarray], lengths: np.ndarray) -> np.ndarray:
-        found = np.zeros((len(terms), self.count), np.float32)
-        for start in range(0, len(terms), 256):
-            own = [t[t >= 0] for t in terms[start : start + 256]]
-            flat = np.concatenate(own)
+    def of(self, bags: Bags, lengths: np.ndarray) -> np.ndarray:
+        found = np.zeros((len(lengths), self.count), np.float32)
+        for start in range(0, len(lengths), 256):
+            bounds = bags.starts[start : start + 257]
+            flat, rows = bags.terms[bounds[0] : bounds[-1]], len(bounds) - 1
             sizes = self.starts[flat + 1] - self.starts[flat]
             at = spans(self.starts[flat], sizes)
-            row = np.repeat(np.repeat(np.arange(len(own)), [len(t) for t in own]), sizes)
-            found[start : start + 256] = np.bincount(row * self.count + self.item[at], self.value[at], len(own) * self.count).reshape(len(own), -1)
+            row = np.repeat(np.repeat(np.arange(rows) * self.count, np.diff(bounds)), sizes)
+            found[start : start + 256] = np.bincount(row + self.item[at], self.value[at], rows * self.count).reshape(rows, -1)
         return found / lengths[:, None]
 
 
@@ -201,29 +242,28 @@ def latent_space(found: DataFrame, items: Items, weights: np.ndarray, seed: int
     def summed(basis: np.ndarray, back: bool) -> np.ndarray:
         """A'(A basis), or (A basis)'(A basis), over all passages A."""
 
-        def product(terms, lengths):
-            y = project(terms, weights, basis, lengths)
+        def product(bags, lengths):
+            lengths = bags.lengths(weights) if lengths is None else lengths
+            y = project(bags, weights, basis, lengths)
             if not back:
-                return y.T @ y
-            total, counts = np.zeros_like(basis), [t[t >= 0] for t in terms]
-            flat = np.concatenate(counts) if counts else np.zeros(0, int)
-            length = np.sqrt([max(1e-12, (weights[t] ** 2).sum()) for t in counts]) if lengths is None else lengths
-            each = np.repeat(y / length[:, None], [len(t) for t in counts], axis=0)
-            for j in range(basis.shape[1]):
-                total[:, j] = np.bincount(flat, each[:, j], len(weights)) * weights
-            return total
+                return (y.T @ y).astype(float)
+            # The same sums the other way round: per term, over the passages that hold it.
+            order = np.argsort(bags.terms, kind="stable")
+            holders = np.repeat(np.arange(len(y)), np.diff(bags.starts))[order]
+            by_term = Bags(holders, np.searchsorted(bags.terms[order], np.arange(len(weights) + 1)))
+            return by_term.sums(y / np.maximum(lengths, 1e-12)[:, None]).astype(float) * weights[:, None]
 
         def partial(batches):
             total = 0
             for batch in portions(batches):
                 if batch.num_rows:
-                    total = total + product([t.values.to_numpy() for t in batch.column("terms")], batch.column("length").to_numpy())
+                    total = total + product(Bags.of_column(batch.column("terms")), batch.column("length").to_numpy())
             if not np.isscalar(total):
                 yield pa.record_batch({"row": pa.array(np.arange(len(total))), "v": pa.array(list(total), pa.list_(pa.float64()))})
 
         sums = [F.sum(F.col("v")[j]).alias(f"v{j}") for j in range(basis.shape[1])]
         rows = found.select("terms", "length").mapInArrow(partial, "row long, v array<double>").groupBy("row").agg(*sums).toArrow()
-        total = product(items.terms, None)
+        total = product(Bags.of_lists(items.terms), None)
         if rows.num_rows:
             total[rows["row"].to_numpy()] += np.stack([rows[f"v{j}"].to_numpy() for j in range(basis.shape[1])], axis=1)
         return total
@@ -241,7 +281,7 @@ def find_items(docs: DataFrame, items: Items) -> DataFrame:
     weights = weights[: len(items.vocabulary)]
     space = latent_space(found, items, weights)
     unit = lambda t: t / np.maximum(1e-12, np.linalg.norm(t, axis=1, keepdims=True))
-    targets = unit(project(items.terms, weights, space))
+    targets = unit(project(Bags.of_lists(items.terms), weights, space))
     groups = [(width, np.flatnonzero(items.widths == width)) for width in np.unique(items.widths)]
     groups = [(width, own, targets[own].T, WordCosines([items.terms[i] for i in own], weights)) for width, own in groups]
 
@@ -249,18 +289,18 @@ def find_items(docs: DataFrame, items: Items) -> DataFrame:
         for batch in portions(batches):
             keys, item, share = [], [], []
             widths, lengths, around = (batch.column(c) for c in ("width", "length", "words"))
-            near = []
+            words, bounds = around.flatten().to_numpy().view(np.uint64), around.offsets.to_numpy()
+            bounds, near = bounds - bounds[0], []
             for width, own, latent, by_words in groups:
                 rows = np.flatnonzero(widths.to_numpy() == width)
                 if len(rows):
-                    terms, sizes = [t.values.to_numpy() for t in batch.column("terms").take(pa.array(rows))], lengths.to_numpy()[rows]
+                    terms, sizes = Bags.of_column(batch.column("terms").take(pa.array(rows))), lengths.to_numpy()[rows]
                     close = (unit(project(terms, weights, space, sizes)) @ latent >= COSINE) | (by_words.of(terms, sizes) >= COSINE)
                     near += [(rows[p], own[i]) for p, i in zip(*np.nonzero(close), strict=True)]
             for p, i in near:
-                text = around[p].values.to_numpy().view(np.uint64).tolist()
-                part = common_words(items.patterns[i], text) / len(items.patterns[i])
-                answer = items.answers[i]
-                if part >= SURE or part >= LOOSE and answer and common_words(answer, text) >= 0.8 * len(answer):
+                text, pattern, answer = words[bounds[p] : bounds[p + 1]], items.patterns[i], items.answers[i]
+                part = pattern.common(text, LOOSE * pattern.length) / pattern.length
+                if part >= SURE or part >= LOOSE and answer.length and answer.common(text) >= 0.8 * answer.length:
                     keys.append(batch.column("key")[p].as_py())
                     item.append(items.ids[i])
                     share.append(part)
