@@ -167,13 +167,13 @@ w AS (
          row_number() OVER (PARTITION BY product_id ORDER BY ingested_at, ingest_seq) AS n
   FROM d
 ),
-v AS (SELECT product_id, price, ingested_at AS start_date FROM w WHERE n = 1 OR prev IS DISTINCT FROM price),
+v AS (SELECT product_id, price, ingested_at AS start_date, ingest_seq FROM w WHERE n = 1 OR prev IS DISTINCT FROM price),
 m AS (
   SELECT dl.order_id, dl.product_id, dl.order_date, dl.unit_price,
          (SELECT v.price FROM v
            WHERE v.product_id = dl.product_id
              AND v.start_date < CAST(dl.order_date AS TIMESTAMP) + INTERVAL 1 DAY
-           ORDER BY v.start_date DESC LIMIT 1) AS list_price
+           ORDER BY v.start_date DESC, v.ingest_seq DESC LIMIT 1) AS list_price
   FROM dl
 )
 SELECT order_id, product_id, order_date, unit_price, list_price, unit_price - list_price AS price_gap
@@ -394,7 +394,8 @@ def line_price_at_order_date(spark: SparkSession, root: str) -> DataFrame:
     """Each dated line's charged price against the catalog price in force that day."""
     feeds = StoreFeeds(spark, root)
     lines = _dated_lines(feeds).select("order_id", "product_id", "order_date", "unit_price")
-    versions = history.scd2_history(feeds.raw("product_feed"))
+    # A price replaced within its own load was never in force.
+    versions = history.scd2_history(feeds.raw("product_feed")).where("end_date IS NULL OR end_date > start_date")
     prices = asof.value_at_day_end(lines, versions, "product_id", "order_date", "price").withColumnRenamed(
         "price", "list_price"
     )

@@ -59,6 +59,7 @@ ROWS = {
         (10, money("10.00"), dt.datetime(2024, 1, 2)),
         (10, money("12.00"), dt.datetime(2024, 1, 3)),
         (10, money("10.00"), dt.datetime(2024, 1, 4)),
+        (11, money("33.00"), dt.datetime(2024, 1, 1)),
         (11, money("30.00"), dt.datetime(2024, 1, 1)),
         (12, money("100.00"), dt.datetime(2024, 1, 1)),
     ],
@@ -137,6 +138,11 @@ def test_price_history(spark, store):
     assert [tuple(r)[1:] for r in rows] == [(10, at(1), at(3)), (12, at(3), at(4)), (10, at(4), None)]
 
 
+def test_list_price_is_the_last_of_a_load(spark, store):
+    found = {(r.order_id, r.product_id): r.list_price for r in revenue.line_price_at_order_date(spark, store).collect()}
+    assert [found[line] for line in [(1, 10), (1, 11), (7, 11), (6, 12)]] == [10, 30, 30, 100]
+
+
 def test_stock_alerts(spark, store):
     at_risk = lambda job: sorted(r.product_id for r in job(spark, store).where("alert_status = 'At_risk'").collect())
     assert at_risk(inventory.inventory_alerts_report) == [10, 11, 14]
