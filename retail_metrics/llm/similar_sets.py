@@ -10,7 +10,7 @@ the index are then compared exactly, in blocks of bounded size.
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, partial, reduce
 from itertools import combinations
 from math import ceil, comb, exp, floor, inf, log, sqrt
 
@@ -24,7 +24,9 @@ from retail_metrics.llm.tables import freeze, read_table, small_batches
 from retail_metrics.llm.words import gram_hashes, mix, portions, range_hashes, split_words, string_bytes, text_slices
 
 BLOCK_ELEMENTS = 200_000
+TABLE_CELLS = 1 << 20
 BUCKET_ENTRIES = 1_000_000
+ROUNDS = 2  # parts of the index that are shuffled one after the other, so that only one is on disk
 WEAK = 1
 EMPTY = 1  # empty segments a set may have on top of those that its differences can spoil
 
@@ -134,7 +136,7 @@ def similar_within(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
     owner, element = owner[shared[element]], column[element[shared[element]]]
     order = np.argsort(element, kind="stable")
     owner, element = owner[order], element[order]
-    common, width = np.zeros((len(left), len(right)), np.float32), 4096
+    common, width = np.zeros((len(left), len(right)), np.float32), max(64, TABLE_CELLS // max(1, len(sets)))
     for start in range(0, int(shared.sum()), width):
         a, z = np.searchsorted(element, [start, start + width])
         table = np.zeros((len(sets), width), np.float32)
@@ -166,11 +168,12 @@ def meetings(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFram
 
     Entries go to ``buckets`` by hash, so that each bucket's entries can be sorted in
     the memory of one task. A batch's entries for a bucket travel as 32 further bits of
-    their hashes and the places of their sets in a list; sets that meet by chance are
-    told apart when they are compared.
+    their hashes, set after set, with the number of entries of each set; sets that meet by
+    chance are told apart when they are compared. The index is larger than the texts, so
+    it is made and shuffled in ``ROUNDS`` parts.
     """
 
-    def index(batches):
+    def index(batches, part):
         for batch in portions(batches):
             known, entries, owners = np.zeros(0, np.uint64), [], []
             for _, _, piece, bounds in text_slices(*string_bytes(batch.column("text"))):
@@ -179,20 +182,24 @@ def meetings(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFram
                 new = np.setdiff1d(np.unique(ids, return_index=True)[1], np.flatnonzero(np.isin(ids, known)))
                 known = np.concatenate([known, ids[new]])
                 found = index_entries([sets[i] for i in new], percent)
-                entries += found
-                owners.append(np.repeat(ids[new], [len(x) for x in found]))
+                if not any(map(len, found)):
+                    continue
+                owner, found = np.repeat(ids[new], [len(x) for x in found]), np.concatenate(found)
+                own = (found >> np.uint64(32)) % np.uint64(buckets) % np.uint64(ROUNDS) == part
+                entries.append(found[own])
+                owners.append(owner[own])
             if not any(map(len, entries)):
                 continue
-            entries, (sets_met, place) = np.concatenate(entries), np.unique(np.concatenate(owners), return_inverse=True)
+            entries, owners = np.concatenate(entries), np.concatenate(owners)
             bucket = ((entries >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            entries, place = entries[order].astype(np.uint32), place[order]
+            entries, owners = entries[order].astype(np.uint32), owners[order]
             held, starts = np.unique(bucket[order], return_index=True)
             packed = []
             for a, z in zip(starts, [*starts[1:], len(entries)], strict=True):
-                own, at = np.unique(place[a:z], return_inverse=True)
-                packed.append((entries[a:z].tobytes(), at.astype(np.uint32).tobytes(), sets_met[own].tobytes()))
-            columns = dict(zip(("entries", "places", "sets"), (pa.array(c, pa.binary()) for c in zip(*packed, strict=True)), strict=True))
+                first = np.flatnonzero(np.append(True, owners[a + 1 : z] != owners[a : z - 1]))
+                packed.append((entries[a:z].tobytes(), np.diff(first, append=z - a).astype(np.uint32).tobytes(), owners[a:z][first].tobytes()))
+            columns = dict(zip(("entries", "counts", "sets"), (pa.array(c, pa.binary()) for c in zip(*packed, strict=True)), strict=True))
             yield pa.record_batch({"bucket": pa.array(held), **columns})
 
     def meet(batches):
@@ -200,7 +207,8 @@ def meetings(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFram
             for packed in batch.column("packed"):
                 parts = [[column.as_py() for column in packed.values.field(i)] for i in range(3)]
                 entries = np.frombuffer(b"".join(parts[0]), np.uint32)
-                owners = np.concatenate([np.frombuffer(sets, np.int64)[np.frombuffer(places, np.uint32)] for places, sets in zip(*parts[1:], strict=True)])
+                counts, sets = (np.frombuffer(b"".join(part), kind) for part, kind in zip(parts[1:], (np.uint32, np.int64), strict=True))
+                owners = np.repeat(sets, counts)
                 order = np.argsort(entries)
                 entries, owners = entries[order], owners[order]
                 starts = np.flatnonzero(np.concatenate([[True], entries[1:] != entries[:-1]]))
@@ -208,9 +216,12 @@ def meetings(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFram
                 edges = np.unique(np.stack([owners, least], axis=1)[owners != least], axis=0)
                 yield pa.record_batch({"a": pa.array(edges[:, 0]), "b": pa.array(edges[:, 1])})
 
-    indexed = rows.select("text").mapInArrow(index, "bucket long, entries binary, places binary, sets binary")
-    packed = indexed.groupBy("bucket").agg(F.collect_list(F.struct("entries", "places", "sets")).alias("packed"))
-    return packed.select("packed").mapInArrow(meet, "a long, b long")
+    met = []
+    for part in range(min(ROUNDS, buckets)):
+        indexed = rows.select("text").mapInArrow(partial(index, part=part), "bucket long, entries binary, counts binary, sets binary")
+        packed = indexed.groupBy("bucket").agg(F.collect_list(F.struct("entries", "counts", "sets")).alias("packed"))
+        met.append(freeze(packed.select("packed").mapInArrow(meet, "a long, b long").distinct(), "meetings"))
+    return reduce(DataFrame.unionByName, met)
 
 
 def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 3, percent: int = 90) -> DataFrame:

@@ -7,14 +7,16 @@ import random
 import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from retail_metrics.llm import chat_format, contamination, inside_words, language, likelihood, main_text, nearest, packing, quality, repeated_text, similar_sets
+from retail_metrics.llm import chat_format, contamination, inside_words, language, likelihood, main_text, nearest, packing, quality, repeated_text, similar_sets, tables
 from retail_metrics.llm.subwords import tokenizer_file
 from retail_metrics.llm.words import string_bytes
 
@@ -287,3 +289,18 @@ def test_index_entries_of_similar_sets_meet_and_of_others_do_not(size):
     assert all(a & b for a, b in zip(*(entries(side) for side in zip(*pairs, strict=True)), strict=True))
     others = entries([draw(size) for _ in range(600)])
     assert sum(map(len, others)) - len(set().union(*others)) <= 2
+
+
+def test_frozen_tables_leave_no_shuffle_files(spark):
+    local = Path(spark.sparkContext._temp_dir).parents[1]
+    shuffled = lambda: set(local.glob("blockmgr-*/*/shuffle_*.data"))
+    before = shuffled()
+    assert tables.freeze(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts").count() == 7
+    # The count of the frozen table has a small shuffle of its own.
+    assert sum(f.stat().st_size for f in shuffled() - before) < 300
+
+
+def test_similar_texts_meet_in_every_part_of_the_index(spark, texts, monkeypatch):
+    whole = similar_sets.similarity_classes(documents(spark, texts), size=3, percent=80).collect()
+    monkeypatch.setattr(similar_sets, "BUCKET_ENTRIES", 500)
+    assert sorted(similar_sets.similarity_classes(documents(spark, texts), size=3, percent=80).collect()) == sorted(whole)
