@@ -26,6 +26,7 @@ from retail_metrics.llm.words import gram_hashes, mix, portions, range_hashes, s
 BLOCK_ELEMENTS = 200_000
 TABLE_CELLS = 1 << 20
 BUCKET_ENTRIES = 1_000_000
+INDEXED_SETS = 64  # sets whose full index entries a task holds at once
 ROUNDS = 2  # parts of the index that are shuffled one after the other, so that only one is on disk
 WEAK = 1
 EMPTY = 1  # empty segments a set may have on top of those that its differences can spoil
@@ -163,6 +164,43 @@ def identified(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
     return counts, range_hashes(mix(np.concatenate(sets)), ends - counts, ends), sets
 
 
+def packed_entries(texts: pa.Array, size: int, percent: int, buckets: int, part: int) -> pa.RecordBatch | None:
+    """The index entries of one of the ``ROUNDS`` parts, packed by bucket for `meetings`; None if there are none."""
+    known, entries, places, owners = np.zeros(0, np.uint64), [], [], []
+    for _, _, piece, bounds in text_slices(*string_bytes(texts)):
+        _, ids, sets = identified(piece, bounds, size)
+        # Copies of a set need one entry per batch.
+        new = np.setdiff1d(np.unique(ids, return_index=True)[1], np.flatnonzero(np.isin(ids, known)))
+        before, known = len(known), np.concatenate([known, ids[new]])
+        # A batch has many more entries than sets, so of each only what goes on is kept, in few bytes.
+        for start in range(0, len(new), INDEXED_SETS):
+            found = index_entries([sets[i] for i in new[start : start + INDEXED_SETS]], percent)
+            owner = np.repeat(np.arange(before + start, before + start + len(found), dtype=np.uint32), [len(x) for x in found])
+            found = np.concatenate(found)
+            bucket = ((found >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint32)
+            own = bucket % ROUNDS == part
+            entries.append(found[own].astype(np.uint32))
+            places.append(bucket[own])
+            owners.append(owner[own])
+    if not any(map(len, entries)):
+        return None
+    bucket = np.concatenate(places)
+    del places
+    order = np.argsort(bucket, kind="stable").astype(np.uint32)
+    bucket = bucket[order]
+    entries, owners = np.concatenate(entries)[order], np.concatenate(owners)[order]
+    del order
+    starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+    held = bucket[starts].astype(np.int64)
+    del bucket
+    packed = []
+    for a, z in zip(starts, [*starts[1:], len(entries)], strict=True):
+        first = np.flatnonzero(np.append(True, owners[a + 1 : z] != owners[a : z - 1]))
+        packed.append((entries[a:z].tobytes(), np.diff(first, append=z - a).astype(np.uint32).tobytes(), known[owners[a:z][first]].tobytes()))
+    columns = dict(zip(("entries", "counts", "sets"), (pa.array(c, pa.binary()) for c in zip(*packed, strict=True)), strict=True))
+    return pa.record_batch({"bucket": pa.array(held), **columns})
+
+
 def meetings(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
     """Edges (a, b) that connect all sets sharing an index entry.
 
@@ -175,32 +213,9 @@ def meetings(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFram
 
     def index(batches, part):
         for batch in portions(batches):
-            known, entries, owners = np.zeros(0, np.uint64), [], []
-            for _, _, piece, bounds in text_slices(*string_bytes(batch.column("text"))):
-                _, ids, sets = identified(piece, bounds, size)
-                # Copies of a set need one entry per batch.
-                new = np.setdiff1d(np.unique(ids, return_index=True)[1], np.flatnonzero(np.isin(ids, known)))
-                known = np.concatenate([known, ids[new]])
-                found = index_entries([sets[i] for i in new], percent)
-                if not any(map(len, found)):
-                    continue
-                owner, found = np.repeat(ids[new], [len(x) for x in found]), np.concatenate(found)
-                own = (found >> np.uint64(32)) % np.uint64(buckets) % np.uint64(ROUNDS) == part
-                entries.append(found[own])
-                owners.append(owner[own])
-            if not any(map(len, entries)):
-                continue
-            entries, owners = np.concatenate(entries), np.concatenate(owners)
-            bucket = ((entries >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            entries, owners = entries[order].astype(np.uint32), owners[order]
-            held, starts = np.unique(bucket[order], return_index=True)
-            packed = []
-            for a, z in zip(starts, [*starts[1:], len(entries)], strict=True):
-                first = np.flatnonzero(np.append(True, owners[a + 1 : z] != owners[a : z - 1]))
-                packed.append((entries[a:z].tobytes(), np.diff(first, append=z - a).astype(np.uint32).tobytes(), owners[a:z][first].tobytes()))
-            columns = dict(zip(("entries", "counts", "sets"), (pa.array(c, pa.binary()) for c in zip(*packed, strict=True)), strict=True))
-            yield pa.record_batch({"bucket": pa.array(held), **columns})
+            packed = packed_entries(batch.column("text"), size, percent, buckets, part)
+            if packed is not None:
+                yield packed
 
     def meet(batches):
         for batch in portions(batches):

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -291,6 +292,18 @@ def test_index_entries_of_similar_sets_meet_and_of_others_do_not(size):
     assert sum(map(len, others)) - len(set().union(*others)) <= 2
 
 
+def test_indexing_a_batch_takes_little_memory_per_entry():
+    rng = random.Random(4)
+    texts = pa.array([" ".join(f"w{rng.randrange(5000)}" for _ in range(250)) for _ in range(1500)])
+    similar_sets.packed_entries(texts[:10], 5, 80, 50, 0)
+    tracemalloc.start()
+    packed = similar_sets.packed_entries(texts, 5, 80, 50, 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    entries = sum(len(e) for e in packed.column("entries").to_pylist()) // 4
+    assert entries > 300_000 and peak < 55 * entries
+
+
 def test_frozen_tables_leave_no_shuffle_files(spark):
     local = Path(spark.sparkContext._temp_dir).parents[1]
     shuffled = lambda: set(local.glob("blockmgr-*/*/shuffle_*.data"))
