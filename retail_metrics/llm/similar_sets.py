@@ -166,7 +166,7 @@ def identified(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
 
 def packed_entries(texts: pa.Array, size: int, percent: int, buckets: int, part: int) -> pa.RecordBatch | None:
     """The index entries of one of the ``ROUNDS`` parts, packed by bucket for `meetings`; None if there are none."""
-    known, entries, places, owners = np.zeros(0, np.uint64), [], [], []
+    known, entries, marks, places, owners = np.zeros(0, np.uint64), [], [], [], []
     for _, _, piece, bounds in text_slices(*string_bytes(texts)):
         _, ids, sets = identified(piece, bounds, size)
         # Copies of a set need one entry per batch.
@@ -177,9 +177,10 @@ def packed_entries(texts: pa.Array, size: int, percent: int, buckets: int, part:
             found = index_entries([sets[i] for i in new[start : start + INDEXED_SETS]], percent)
             owner = np.repeat(np.arange(before + start, before + start + len(found), dtype=np.uint32), [len(x) for x in found])
             found = np.concatenate(found)
-            bucket = ((found >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint32)
+            mark, bucket = np.divmod((found >> np.uint64(32)).astype(np.uint32), np.uint32(buckets))
             own = bucket % ROUNDS == part
             entries.append(found[own].astype(np.uint32))
+            marks.append(mark[own].astype(np.uint8))
             places.append(bucket[own])
             owners.append(owner[own])
     if not any(map(len, entries)):
@@ -188,7 +189,7 @@ def packed_entries(texts: pa.Array, size: int, percent: int, buckets: int, part:
     del places
     order = np.argsort(bucket, kind="stable").astype(np.uint32)
     bucket = bucket[order]
-    entries, owners = np.concatenate(entries)[order], np.concatenate(owners)[order]
+    entries, marks, owners = np.concatenate(entries)[order], np.concatenate(marks)[order], np.concatenate(owners)[order]
     del order
     starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
     held = bucket[starts].astype(np.int64)
@@ -196,8 +197,8 @@ def packed_entries(texts: pa.Array, size: int, percent: int, buckets: int, part:
     packed = []
     for a, z in zip(starts, [*starts[1:], len(entries)], strict=True):
         first = np.flatnonzero(np.append(True, owners[a + 1 : z] != owners[a : z - 1]))
-        packed.append((entries[a:z].tobytes(), np.diff(first, append=z - a).astype(np.uint32).tobytes(), known[owners[a:z][first]].tobytes()))
-    columns = dict(zip(("entries", "counts", "sets"), (pa.array(c, pa.binary()) for c in zip(*packed, strict=True)), strict=True))
+        packed.append((entries[a:z].tobytes(), marks[a:z].tobytes(), np.diff(first, append=z - a).astype(np.uint32).tobytes(), known[owners[a:z][first]].tobytes()))
+    columns = dict(zip(("entries", "marks", "counts", "sets"), (pa.array(c, pa.binary()) for c in zip(*packed, strict=True)), strict=True))
     return pa.record_batch({"bucket": pa.array(held), **columns})
 
 
@@ -205,10 +206,11 @@ def meetings(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFram
     """Edges (a, b) that connect all sets sharing an index entry.
 
     Entries go to ``buckets`` by hash, so that each bucket's entries can be sorted in
-    the memory of one task. A batch's entries for a bucket travel as 32 further bits of
-    their hashes, set after set, with the number of entries of each set; sets that meet by
-    chance are told apart when they are compared. The index is larger than the texts, so
-    it is made and shuffled in ``ROUNDS`` parts.
+    the memory of one task. A batch's entries for a bucket travel as 40 further bits of
+    their hashes, set after set, with the number of entries of each set. Sets that meet by
+    chance are told apart when they are compared, but must stay few: once there is about one
+    for each class of similar sets, they chain most classes to one group. The index is larger
+    than the texts, so it is made and shuffled in ``ROUNDS`` parts.
     """
 
     def index(batches, part):
@@ -220,9 +222,10 @@ def meetings(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFram
     def meet(batches):
         for batch in portions(batches):
             for packed in batch.column("packed"):
-                parts = [[column.as_py() for column in packed.values.field(i)] for i in range(3)]
-                entries = np.frombuffer(b"".join(parts[0]), np.uint32)
-                counts, sets = (np.frombuffer(b"".join(part), kind) for part, kind in zip(parts[1:], (np.uint32, np.int64), strict=True))
+                parts = [[column.as_py() for column in packed.values.field(i)] for i in range(4)]
+                entries = np.frombuffer(b"".join(parts[0]), np.uint32).astype(np.uint64) << np.uint64(8)
+                entries |= np.frombuffer(b"".join(parts[1]), np.uint8)
+                counts, sets = (np.frombuffer(b"".join(part), kind) for part, kind in zip(parts[2:], (np.uint32, np.int64), strict=True))
                 owners = np.repeat(sets, counts)
                 order = np.argsort(entries)
                 entries, owners = entries[order], owners[order]
@@ -233,8 +236,8 @@ def meetings(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFram
 
     met = []
     for part in range(min(ROUNDS, buckets)):
-        indexed = rows.select("text").mapInArrow(partial(index, part=part), "bucket long, entries binary, counts binary, sets binary")
-        packed = indexed.groupBy("bucket").agg(F.collect_list(F.struct("entries", "counts", "sets")).alias("packed"))
+        indexed = rows.select("text").mapInArrow(partial(index, part=part), "bucket long, entries binary, marks binary, counts binary, sets binary")
+        packed = indexed.groupBy("bucket").agg(F.collect_list(F.struct("entries", "marks", "counts", "sets")).alias("packed"))
         met.append(freeze(packed.select("packed").mapInArrow(meet, "a long, b long").distinct(), "meetings"))
     return reduce(DataFrame.unionByName, met)
 

@@ -292,6 +292,16 @@ def test_index_entries_of_similar_sets_meet_and_of_others_do_not(size):
     assert sum(map(len, others)) - len(set().union(*others)) <= 2
 
 
+def test_index_entries_travel_with_bits_that_tell_chance_meetings_apart():
+    """Entries of a bucket must differ in more than 32 bits, or chance meetings chain the classes of a large corpus."""
+    rng = random.Random(9)
+    texts = pa.array([" ".join(f"w{rng.randrange(5000)}" for _ in range(60)) for _ in range(40)])
+    packed = similar_sets.packed_entries(texts, 5, 80, 4, 0)
+    marks = np.frombuffer(b"".join(packed.column("marks").to_pylist()), np.uint8)
+    assert len(marks) == sum(len(e) for e in packed.column("entries").to_pylist()) // 4
+    assert len(np.unique(marks)) == 256
+
+
 def test_indexing_a_batch_takes_little_memory_per_entry():
     rng = random.Random(4)
     texts = pa.array([" ".join(f"w{rng.randrange(5000)}" for _ in range(250)) for _ in range(1500)])
