@@ -120,7 +120,7 @@ def test_packing_places_every_id_once(spark, texts):
 
 def test_word_score_matches_brute_force(spark, texts):
     docs = documents(spark, texts)
-    got = likelihood.score_likelihood(docs, docs.where("doc_id % 2 = 0"), tokenizer_file(), fit_documents=20).collect()
+    got = likelihood.score_likelihood(docs, docs.where("doc_id % 2 = 0"), tokenizer_file()).collect()
     tokens = [[*split((t or "").encode().lower().decode()), None] for t in texts]
     counts = Counter(w for i, t in enumerate(tokens) if i % 2 == 0 for w in t)
     total = sum(counts.values()) + len(counts) + 1
@@ -271,6 +271,29 @@ def test_single_spacing_keeps_the_words_of_each_text():
     assert got == ["".join(f" {w}" for w in t.split()) for t in texts]
 
 
+def test_every_training_document_teaches_the_likelihood_model(spark, monkeypatch):
+    """Two words follow each other in a few of very many documents only; successions left out of the tasks' tables change nothing."""
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(12)) for _ in range(1500)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "zebra crossing unquestionably", "qzxv"])), "doc_id long, text string")
+    learned, taught = docs.where("doc_id <> 1501"), []
+    merged = likelihood.AttentionModel.merged
+
+    def watched(model, ids, sums, counts, common):
+        found = merged(model, ids, sums, counts, common)
+        taught.append(counts.sum())
+        return found
+
+    monkeypatch.setattr(likelihood.AttentionModel, "merged", watched)
+    scores = []
+    for head in (1_000_000, 3):
+        monkeypatch.setattr(likelihood, "HEAD_SUCCESSIONS", head)
+        scores.append({r.doc_id: r.score for r in likelihood.score_likelihood(docs, learned, tokenizer_file()).collect()})
+    words = 1500 * 12 + 3 + 1501  # with one end per text
+    assert taught[3] == taught[7] == pytest.approx(words * likelihood.MOST_READINGS, rel=1e-4)
+    assert scores[0] == pytest.approx(scores[1], rel=1e-3)
+
+
 def test_likelihood_of_texts_without_words_or_training(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, " \n"), (4, "a b")], "doc_id long, text string").repartition(4)
     for learned in (docs, docs.where("false")):
