@@ -9,6 +9,7 @@ from retail_metrics.operators import baskets, catalog, history, recommend
 from retail_metrics.plans.feeds import StoreFeeds
 from retail_metrics.plans.sqlparts import CURRENT_CTES, PRODUCTS_LATEST_SQL
 from retail_metrics.plans.warehouse import PRODUCT_PRICE_HISTORY_SQL
+from retail_metrics.session import stored
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
 WITH b AS (SELECT DISTINCT order_id, product_id FROM order_item_feed),
@@ -82,7 +83,7 @@ def customer_purchases(feeds: StoreFeeds) -> tuple[DataFrame, DataFrame]:
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """The ten products each customer is likeliest to buy next, of those they haven't bought."""
     feeds = StoreFeeds(spark, root)
-    _, purchases = customer_purchases(feeds)
+    purchases = stored(customer_purchases(feeds)[1], "purchases")
     return recommend.recommendations(purchases, recommend.product_ties(purchases), feeds.raw("product_feed"))
 
 

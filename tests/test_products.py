@@ -59,6 +59,20 @@ def test_recommendations_are_the_best_of_all_products(spark, head):
     assert {(r.customer_id, r["rank"]): (r.product_id, r.score) for r in got.collect()} == want
 
 
+def test_large_customers_stay_small_rows(spark):
+    """Which best sellers a customer has fits in two numbers, and lists stay right for those who have nearly all of them."""
+    rng = random.Random(5)
+    has = {c: set(rng.sample(range(150), (1, 20, 97, 145)[c % 4])) for c in range(24)}
+    purchases = spark.createDataFrame([(c, c * 10 + o, p) for c, own in has.items() for o in range(2) for p in own], "customer_id long, order_id long, product_id long")
+    places = spark.createDataFrame([(p, p // recommend.WORD, p % recommend.WORD) for p in range(100)], "product_id long, word int, bit int")
+    held = {r.customer_id: r.held for r in recommend.held_of_first(purchases, places, 100).collect()}
+    assert held == {c: [sum(1 << p % recommend.WORD for p in own if p < 100 and p // recommend.WORD == w) for w in range(2)] for c, own in has.items()}
+    sold = Counter(p for own in has.values() for p in own)
+    want = {(c, i + 1, p) for c, own in has.items() for i, p in enumerate(sorted(sold.keys() - own, key=lambda p: (-sold[p], p))[:10])}
+    none = spark.createDataFrame([], "product_id long, other_id long, tie double")
+    assert as_set(recommend.recommendations(purchases, none, purchases).drop("score")) == want
+
+
 def test_planted_companions_are_recommended(spark):
     """Products bought in pairs: a customer with one half should be offered the other, which best sellers don't do."""
     rng = random.Random(3)
