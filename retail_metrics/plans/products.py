@@ -90,7 +90,8 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def recommendation_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     """How often recommendations name a new product of customers' hidden last orders, next to plain best sellers."""
     feeds = StoreFeeds(spark, root)
-    known, hidden = recommend.hidden_last_orders(*customer_purchases(feeds))
+    orders, purchases = customer_purchases(feeds)
+    known, hidden = (stored(part, "purchases") for part in recommend.hidden_last_orders(orders, stored(purchases, "purchases")))
     ties = recommend.product_ties(known)
     lists = {"recommendations": ties, "best_sellers": ties.limit(0)}
     rates = [
